@@ -84,7 +84,8 @@ class TableChecks:
     unique: Sequence[str] = ()
     accepted: dict[str, Sequence[str]] = field(default_factory=dict)
     relationships: dict[str, tuple[str, str]] = field(default_factory=dict)
-    custom: dict[str, tuple[str | None, Column]] = field(default_factory=dict)
+    # name -> (column, SQL predicate that marks a failing row)
+    custom: dict[str, tuple[str | None, str]] = field(default_factory=dict)
 
 
 REPORT_SCHEMA = StructType(
@@ -117,7 +118,7 @@ def _row_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
         )
         names.append(("accepted_values", c))
     for name, (column, predicate) in checks.custom.items():
-        aggs.append(F.count_if(predicate).alias(f"c{len(aggs)}"))
+        aggs.append(F.count_if(F.expr(predicate)).alias(f"c{len(aggs)}"))
         names.append((name, column))
     if not aggs:
         return None
