@@ -13,10 +13,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Outer whitespace as Python's str.strip() sees it: Unicode White_Space plus
-# the four ASCII separator controls U+001C..U+001F.
-_WS = r"[\s\x1c-\x1f]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Outer whitespace as Python's str.strip() sees it: the Unicode White_Space
+# characters plus the four ASCII separator controls U+001C..U+001F.
+WHITESPACE_CLASS = (
+    r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+_OUTER_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # A plain decimal number: optional sign, ASCII digits with an optional
 # fraction, optional exponent; or nan / inf / infinity in any case.
@@ -24,7 +27,8 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL = r"(?i)^[+-]?(nan|inf|infinity)$"
 _WHOLE = r"^[+-]?[0-9]+$"
 # Year-month-day with one separator kind, '-' or '/'.
-_YMD = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+YMD_DASH = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 
 HUNDRED = Decimal("100")
 
@@ -53,12 +57,12 @@ def to_date_any(c: str | Column) -> Column:
     """Parse stripped ``y-m-d`` or ``y/m/d`` text (one or two digit month and
     day, four digit year from 1); null when it is not a real calendar day."""
     s = strip(c)
-    year = F.regexp_extract(s, _YMD, 1)
-    month = F.regexp_extract(s, _YMD, 3)
-    day = F.regexp_extract(s, _YMD, 4)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    parts = F.split(F.translate(s, "/", "-"), "-")
+    iso = F.concat_ws(
+        "-", parts.getItem(0), F.lpad(parts.getItem(1), 2, "0"), F.lpad(parts.getItem(2), 2, "0")
+    )
     return F.when(
-        s.rlike(_YMD) & (year.cast("int") >= 1),
+        (s.rlike(YMD_DASH) | s.rlike(YMD_SLASH)) & (parts.getItem(0).cast("int") >= 1),
         F.try_to_date(iso, "yyyy-MM-dd"),
     )
 
