@@ -342,3 +342,23 @@ SELECT
      WHERE customer_id IS NULL
         OR NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = f.customer_id))
     AS unmatched_customer_amount"""
+
+
+def warehouse_ctes(orders_source: str = "raw_orders", prefix: str = "") -> str:
+    """The warehouse CTEs with staged orders read from ``orders_source`` (a
+    table name or a parenthesised query) and every CTE name prefixed."""
+    sql = WAREHOUSE_CTES.replace(
+        "FROM raw_orders WHERE order_id IS NOT NULL",
+        f"FROM {orders_source} AS src WHERE order_id IS NOT NULL",
+    )
+    if prefix:
+        for name in (
+            "stg_orders", "stg_customers", "stg_products", "fct_orders", "dim_customers",
+            "dim_products", "revenue_orders", "month_totals", "month_winners", "monthly_revenue",
+        ):
+            sql = sql.replace(f"{name} AS (", f"{prefix}{name} AS (")
+            for ref in (f"FROM {name}", f"JOIN {name}"):
+                sql = sql.replace(f"{ref} ", f"{ref.split()[0]} {prefix}{name} ").replace(
+                    f"{ref}\n", f"{ref.split()[0]} {prefix}{name}\n"
+                )
+    return sql

@@ -51,9 +51,10 @@ def earliest_order_rows(raw: DataFrame) -> DataFrame:
     return keep_first(raw.where(F.col("order_id").isNotNull()), ["order_id"], ["order_date"])
 
 
-def type_orders(rows: DataFrame) -> DataFrame:
+def type_orders(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Type and normalise order rows: ISO date, price from cents, status
-    upper-cased and payment method lower-cased after trimming."""
+    upper-cased and payment method lower-cased after trimming. ``keep``
+    columns are carried through unchanged."""
     return rows.select(
         "order_id",
         "customer_id",
@@ -63,6 +64,7 @@ def type_orders(rows: DataFrame) -> DataFrame:
         from_cents("unit_price_cents").alias("unit_price"),
         F.upper(F.trim("status")).alias("status"),
         F.lower(F.trim("payment_method")).alias("payment_method"),
+        *(keep or []),
     )
 
 
@@ -133,3 +135,49 @@ def dropped_order_rows(raw: DataFrame) -> DataFrame:
         .alias("reason"),
     )
     return nulls.unionByName(judged.where(F.col("reason").isNotNull()))
+
+
+# The same three staging models as Spark SQL over a bronze schema, for
+# publishing as catalog views that recompute from the bronze tables on every
+# read. ``{bronze}`` is the schema holding the raw tables.
+STAGED_ORDERS_VIEW_SQL = """
+SELECT order_id, customer_id, product_id,
+       CASE WHEN order_date IS NOT NULL AND try_to_date(order_date, 'yyyy-MM-dd') IS NULL
+            THEN raise_error(concat('invalid order_date: ', order_date))
+            ELSE try_to_date(order_date, 'yyyy-MM-dd') END AS order_date,
+       CAST(quantity AS INT) AS quantity,
+       CAST(round(CAST(unit_price_cents AS DECIMAL(20,0)) / 100, 2) AS DECIMAL(14,2)) AS unit_price,
+       upper(trim(status)) AS status,
+       lower(trim(payment_method)) AS payment_method
+FROM (
+  SELECT order_id, k.* FROM (
+    SELECT order_id,
+           min(struct(order_date, customer_id, product_id, quantity, unit_price_cents, status,
+                      payment_method, loaded_at)) AS k
+    FROM {bronze}.raw_orders WHERE order_id IS NOT NULL GROUP BY order_id
+  )
+)
+WHERE quantity > 0
+"""
+
+STAGED_CUSTOMERS_VIEW_SQL = """
+SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name,
+       concat(trim(first_name), ' ', trim(last_name)) AS full_name,
+       lower(trim(email)) AS email,
+       CASE WHEN signup_date IS NOT NULL AND try_to_date(signup_date, 'yyyy-MM-dd') IS NULL
+            THEN raise_error(concat('invalid signup_date: ', signup_date))
+            ELSE try_to_date(signup_date, 'yyyy-MM-dd') END AS signup_date,
+       initcap(trim(country)) AS country
+FROM (
+  SELECT customer_id, k.* FROM (
+    SELECT customer_id, min(struct(signup_date, first_name, last_name, email, country)) AS k
+    FROM {bronze}.raw_customers GROUP BY customer_id
+  )
+)
+"""
+
+STAGED_PRODUCTS_VIEW_SQL = """
+SELECT product_id, trim(product_name) AS product_name, initcap(trim(category)) AS category,
+       trim(brand) AS brand
+FROM {bronze}.raw_products
+"""

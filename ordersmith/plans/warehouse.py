@@ -78,6 +78,13 @@ class Warehouse:
     def monthly_revenue(self) -> DataFrame:
         return marts.monthly_revenue(self.fct_orders)
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (a published or stored copy) as model ``name`` from now
+        on, so models built later read it instead of recomputing it."""
+        if name not in MODELS:
+            raise KeyError(name)
+        self.__dict__[name] = df
+
     def model(self, name: str) -> DataFrame:
         if name not in MODELS:
             raise KeyError(name)
