@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..session import shared_dir
+
 
 def schema_name(name: str | None, default: str) -> str:
     """A given schema name with outer spaces removed replaces the default."""
@@ -16,7 +18,16 @@ def schema_name(name: str | None, default: str) -> str:
 
 
 def ensure_schema(spark: SparkSession, schema: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    """Create ``schema`` if the catalog lacks it. A new schema is placed
+    below the shared folder in a location of this application's own, so
+    files another application left behind under a default location can
+    never collide with its tables. A schema the catalog already knows (a
+    persistent metastore) is used as it is."""
+    if spark.catalog.databaseExists(schema):
+        return
+    app = spark.sparkContext.applicationId
+    location = f"{shared_dir(spark)}/ordersmith/catalog-{app}/{schema}.db"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
 
 def publish_table(df: DataFrame, table: str, schema: str, partition_by: list[str] | None = None) -> str:
