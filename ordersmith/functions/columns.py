@@ -19,7 +19,12 @@ WHITESPACE_CLASS = (
     r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_OUTER_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters spelled out, for Spark's character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, ASCII digits with an optional
 # fraction, optional exponent; or nan / inf / infinity in any case.
@@ -38,8 +43,9 @@ def col(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove all outer whitespace (Unicode aware), keeping inner text."""
-    return F.regexp_replace(col(c), _OUTER_WS, "")
+    """Remove all outer whitespace (Unicode aware), keeping inner text.
+    A character-set trim: a scan from both ends, no regular expression."""
+    return F.trim(col(c), F.lit(WHITESPACE_CHARS))
 
 
 def non_blank(c: str | Column) -> Column:

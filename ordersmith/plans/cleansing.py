@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import non_blank, strip, to_date_any, to_price, to_whole
+from ..functions.columns import strip, to_date_any, to_price, to_whole
 from ..operators.relational import first_seen, with_tax
 
 REASONS = ("missing_id", "duplicate", "date", "price", "quantity", "product")
@@ -32,10 +32,11 @@ AUDIT_COLUMNS = {
 
 def classify_sales(raw: DataFrame, arrival: str = "arrival_seq") -> DataFrame:
     """Add the parsed fields and ``reject_reason`` (null for a clean line)
-    to every raw line. ``arrival`` orders the lines as they arrived."""
-    has_id = non_blank("transaction_id")
-    seen = first_seen(raw, F.when(has_id, strip("transaction_id")), arrival)
-    parsed = seen.select(
+    to every raw line. ``arrival`` orders the lines as they arrived.
+
+    Fields are parsed once, before the shuffle that finds each id's first
+    arrival, so the rule chain after it only reads computed columns."""
+    parsed = raw.select(
         "*",
         strip("transaction_id").alias("_id"),
         to_date_any("date").alias("_date"),
@@ -43,15 +44,17 @@ def classify_sales(raw: DataFrame, arrival: str = "arrival_seq") -> DataFrame:
         to_whole("quantity").alias("_quantity"),
         strip("product_id").alias("_product"),
     )
+    has_id = F.coalesce(F.col("_id"), F.lit("")) != ""
+    seen = first_seen(parsed, F.when(has_id, F.col("_id")), arrival)
     reason = (
-        F.when(~non_blank("transaction_id"), "missing_id")
+        F.when(~has_id, "missing_id")
         .when(F.col(arrival) > F.col("_first_arrival"), "duplicate")
         .when(F.col("_date").isNull(), "date")
         .when(F.col("_price").isNull(), "price")
         .when(F.col("_quantity").isNull(), "quantity")
-        .when(~non_blank("product_id"), "product")
+        .when(F.coalesce(F.col("_product"), F.lit("")) == "", "product")
     )
-    return parsed.withColumn("reject_reason", reason).drop("_first_arrival")
+    return seen.withColumn("reject_reason", reason).drop("_first_arrival")
 
 
 def clean_rows(classified: DataFrame) -> DataFrame:
