@@ -15,7 +15,7 @@ from ..operators.relational import filter_by
 from ..plans import reports, staging
 from ..plans.marts import REVENUE_STATUSES, delivered_value
 from ..plans.warehouse import ORDER_STATUSES, Warehouse, check_report
-from ..session import use_utc
+from ..session import materialize, use_utc
 from ..sources.tables import ORDER_UPDATES, RAW_ORDERS, read_table
 
 
@@ -142,7 +142,14 @@ def non_positive_quantities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    return check_report(_wh(spark, folder).models())
+    """Grade the fifty declared checks. The staging models and the fact,
+    which most checks and all marts read, are built once and stored below
+    the shared folder; the checks then scan stored rows instead of
+    rebuilding the deduplication and the fact joins for every check."""
+    wh = _wh(spark, folder)
+    for name in ("stg_orders", "stg_customers", "stg_products", "fct_orders"):
+        wh.pin(name, materialize(wh.model(name), f"checked-{name}"))
+    return check_report(wh.models())
 
 
 FRESHNESS_AS_OF = datetime(2025, 3, 1, tzinfo=timezone.utc)

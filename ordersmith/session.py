@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -58,3 +58,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/ordersmith/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back:
+    later plans start from the stored rows instead of recomputing (and
+    re-sampling) the lineage. One write job, no second pass."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
