@@ -10,6 +10,7 @@ idempotent: applying the same batch again changes nothing.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -53,10 +54,21 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stored_max(spark: SparkSession, path: str, col: str = "order_date"):
-    """Largest stored value of ``col`` (None for an empty or missing table)."""
+    """Largest stored value of ``col`` (None for an empty or missing table).
+
+    The latest month is found from the partition folder names alone, so
+    only that month's files are scanned, not the whole table."""
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(col)).first()[0]
+    stored = spark.read.parquet(path)
+    months = sorted(
+        {m for f in stored.inputFiles() for m in re.findall(rf"/{MONTH}=(\d{{4}}-\d{{2}})/", f)}
+    )
+    if months:
+        latest = stored.where(F.col(MONTH) == months[-1]).agg(F.max(col)).first()[0]
+        if latest is not None:
+            return latest
+    return stored.agg(F.max(col)).first()[0]
 
 
 def upsert_partitions(
