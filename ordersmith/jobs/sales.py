@@ -52,12 +52,13 @@ def write_clean_sales_csv(spark: SparkSession, folder: str, target: str | None =
 
 
 def sales_files_round_trip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the sales lines as one headed CSV file per source file in
-    arrival order, then read the files back by header with line numbers."""
+    """Write the sales lines as headed CSV per source file in arrival order
+    (a folder per source file, split into ordered parts when a file is
+    large), then read them back by header with line numbers per source."""
     target = target or f"{run_dir(spark, 'sales-files')}/landing"
     raw = read_table(spark, folder, RAW_SALES)
     write_files_per_key(raw, target, "source_file", "arrival_seq", SALES_FIELDS)
-    back = read_csv_by_header(spark, target, SALES_FIELDS)
+    back = read_csv_by_header(spark, target, SALES_FIELDS, number_by_folder=True)
     return back.select("source_file", "line_no", *SALES_FIELDS)
 
 
@@ -79,7 +80,7 @@ def ingest_sales_files(
     lines = lines.withColumn("_arrival", F.struct("_file", "line_no"))
     classified = cleansing.classify_sales(lines, "_arrival")
     stage = f"{run_dir(spark, 'sales-ingest')}/classified"
-    classified.drop("_arrival").withColumn("_file_line", F.col("line_no")).write.parquet(stage)
+    classified.drop("_arrival").write.parquet(stage)
     stored = spark.read.parquet(stage)
     write_csv(cleansing.clean_rows(stored), clean_path, SALES_FIELDS)
     (

@@ -50,12 +50,16 @@ def read_csv_by_header(
     columns: Sequence[str],
     sep: str = ",",
     multi_line: bool = False,
+    number_by_folder: bool = False,
 ) -> DataFrame:
     """Read delimited files whose first line names the columns, each file
     mapped by its own header. Returns ``columns`` as text plus ``_file``
     (the file path) and ``line_no`` (1-based among the data lines of the
-    file), and any partition columns found in the folder layout. A missing
-    ``path`` raises. Empty fields read as null."""
+    file), and any partition columns found in the folder layout. With
+    ``number_by_folder`` the part files of one folder form one logical file:
+    lines are numbered across them in file-name order, as written by
+    ``write_files_per_key``. A missing ``path`` raises. Empty fields read as
+    null."""
     raw = (
         spark.read.options(**CSV_DIALECT)
         .options(header="false", sep=sep, multiLine=str(multi_line).lower(), mode="PERMISSIVE")
@@ -74,13 +78,23 @@ def read_csv_by_header(
         "_file", F.array(*[F.col(c) for c in fields]).alias("_header")
     )
     data = positioned.where(F.col("_pos") > 0).join(headers, "_file", "left")
+    line_no = F.col("_pos")
+    if number_by_folder:
+        # Data lines of the earlier part files of the same folder: one small
+        # row per file, summed in file-name order.
+        folder = F.regexp_extract(F.col("_file"), r"^(.*)/[^/]*$", 1)
+        per_file = data.groupBy("_file").agg(F.count(F.lit(1)).alias("_lines"))
+        earlier = Window.partitionBy(folder).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_file.select("_file", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_skip"))
+        data = data.join(offsets, "_file")
+        line_no = F.col("_skip") + F.col("_pos")
     values = F.array(*[F.col(c) for c in fields])
     out = []
     for name in columns:
         at = F.array_position(F.col("_header"), name).cast("int")
         value = F.when(at > 0, F.element_at(values, F.greatest(at, F.lit(1))))
         out.append(F.when(value != "", value).alias(name))
-    return data.select(*extra, "_file", F.col("_pos").alias("line_no"), *out)
+    return data.select(*extra, "_file", line_no.alias("line_no"), *out)
 
 
 def write_csv(
@@ -112,11 +126,13 @@ def write_files_per_key(
     columns: Sequence[str],
     sep: str = ",",
 ) -> None:
-    """Write one headed file per value of ``key`` (in a ``key=value``
-    folder), its lines in ``order``. Each key's lines go through one
-    writer task so the file keeps their order."""
+    """Write the lines of each value of ``key`` as headed part files in a
+    ``key=value`` folder, in ``order``. Rows are range-partitioned on
+    (key, order), so a key holding a large share of the lines is written by
+    several tasks, each to its own part file; part files sort by name in
+    line order (read them back with ``number_by_folder=True``)."""
     (
-        df.repartition(key)
+        df.repartitionByRange(key, order)
         .sortWithinPartitions(key, order)
         .select(*columns, key)
         .write.mode("overwrite")
