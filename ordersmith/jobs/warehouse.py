@@ -12,10 +12,11 @@ from pyspark.sql.types import DecimalType
 
 from ..operators import quality
 from ..operators.relational import filter_by
-from ..plans import reports, staging
+from ..plans import incremental, reports, staging
 from ..plans.marts import REVENUE_STATUSES, delivered_value
 from ..plans.warehouse import ORDER_STATUSES, Warehouse, check_report
-from ..session import materialize, use_utc
+from ..session import materialize, run_dir, use_utc
+from ..sources.catalog import publish_table
 from ..sources.tables import ORDER_UPDATES, RAW_ORDERS, read_table
 
 
@@ -36,7 +37,11 @@ def staged_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fct_orders
+    """Build the order fact and store it partitioned by order month below
+    the shared folder; returns the stored table."""
+    path = f"{run_dir(spark, 'fct-orders')}/fct_orders"
+    incremental.write_full(_wh(spark, folder).fct_orders, path)
+    return incremental.read_stored(spark, path)
 
 
 def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,9 +154,11 @@ def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     for name in ("stg_orders", "stg_customers", "stg_products", "fct_orders"):
         wh.pin(name, materialize(wh.model(name), f"checked-{name}"))
-    return check_report(wh.models())
+    report = check_report(wh.models())
+    return spark.table(publish_table(report, "check_results", AUDIT_SCHEMA))
 
 
+AUDIT_SCHEMA = "audit"
 FRESHNESS_AS_OF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
