@@ -100,14 +100,24 @@ def incremental_facts(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_stored(spark, path)
 
 
-def replayed_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact after replaying both loads one load day at a time."""
+def replayed_facts(spark: SparkSession, folder: str, chunk_days: int | None = None) -> DataFrame:
+    """The stored fact after replaying both loads one load day at a time.
+    Load days are processed in chunks of ``chunk_days`` (all at once by
+    default); the fact and the last completed day are stored after every
+    chunk, so a stopped run resumes after its last completed chunk."""
     use_utc(spark)
     run = run_dir(spark, "daily-replay")
     wh = Warehouse.from_folder(spark, folder)
-    facts = incremental.replay_daily_loads(_both_loads(spark, folder), wh.stg_customers, wh.stg_products)
     path = f"{run}/fct_orders"
-    incremental.write_full(facts, path)
+    incremental.replay_daily_loads_stored(
+        spark,
+        _both_loads(spark, folder),
+        wh.stg_customers,
+        wh.stg_products,
+        path,
+        f"{run}/staging",
+        chunk_days=chunk_days,
+    )
     return incremental.read_stored(spark, path)
 
 

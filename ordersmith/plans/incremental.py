@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .marts import order_facts
 from .staging import type_orders
 
@@ -131,41 +132,45 @@ def refresh_facts(
     upsert_partitions(spark, path, newer, [key], staging_root, date_col)
 
 
-def replay_daily_loads(
-    bronze: DataFrame, customers: DataFrame, products: DataFrame, loaded_at: str = "loaded_at"
+def _order_versions(
+    bronze: DataFrame, loaded_at: str, upto=None, since=None
 ) -> DataFrame:
-    """The fact a day-by-day incremental refresh ends with, computed in one
-    distributed pass instead of one job per load day.
-
-    For every order id and every UTC load day on which one of its rows
-    arrives, its staged version as of that day is the earliest of its rows
-    loaded so far (a running minimum over the per-day minima). The mark
-    before day d is the largest staged date of any version that arrived
-    before d, because the refresh only ever stores rows above the current
-    mark. A version is applied when it arrives on the first load day or its
-    date is after the mark before its day; each order keeps its last applied
-    version. Shuffles: one aggregate per (order, day), one window per order
-    over its few load days, and a window over the load days themselves (one
-    row per day).
-    """
+    """Staged versions of orders per UTC load day: on each day a row of an
+    order arrives, the earliest of its rows loaded so far, typed; only
+    versions that staging keeps (quantity > 0). ``upto`` limits the rows to
+    those loaded on or before that day, ``since`` keeps only versions of
+    later days (their orders' earlier rows still count)."""
     day = F.to_date(F.col(loaded_at))
     rows = bronze.where(F.col("order_id").isNotNull()).withColumn("_day", day)
+    if upto is not None:
+        rows = rows.where(F.col("_day") <= F.lit(upto))
+    if since is not None:
+        touched = rows.where(F.col("_day") > F.lit(since)).select("order_id").distinct()
+        rows = rows.join(touched, "order_id", "left_semi")
     order_by = ["order_date"] + [c for c in bronze.columns if c not in ("order_id", "order_date")]
     per_day = rows.groupBy("order_id", "_day").agg(F.min(F.struct(*order_by)).alias("_first"))
     so_far = Window.partitionBy("order_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
     versions = per_day.withColumn("_v", F.min("_first").over(so_far)).select(
         "order_id", "_day", *[F.col(f"_v.{c}").alias(c) for c in order_by]
     )
-    typed = type_orders(versions, keep=["_day"])
-    present = typed.where(F.col("quantity") > 0)
+    if since is not None:
+        versions = versions.where(F.col("_day") > F.lit(since))
+    return type_orders(versions, keep=["_day"]).where(F.col("quantity") > 0)
+
+
+def _last_applied(present: DataFrame, prior_mark, fresh: bool) -> DataFrame:
+    """Per order, the last version the daily refresh applies. The mark
+    before a day is the larger of ``prior_mark`` (the stored maximum) and
+    the largest date of the versions of earlier days; a version is applied
+    when its date is above that mark, or on the first day of a fresh
+    table."""
     days = present.groupBy("_day").agg(F.max("order_date").alias("_day_max"))
     # One row per load day: a window over the whole day list is small.
     before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.select(
-        "_day",
-        F.max("_day_max").over(before).alias("_mark"),
-        (F.row_number().over(Window.orderBy("_day")) == 1).alias("_first_day"),
-    )
+    earlier = F.max("_day_max").over(before)
+    mark = earlier if prior_mark is None else F.greatest(F.lit(prior_mark), earlier)
+    first_day = (F.row_number().over(Window.orderBy("_day")) == 1) & F.lit(fresh)
+    marks = days.select("_day", mark.alias("_mark"), first_day.alias("_first_day"))
     dated = F.col("order_date").isNotNull()
     applied = present.join(F.broadcast(marks), "_day").where(
         F.col("_first_day")
@@ -173,7 +178,76 @@ def replay_daily_loads(
         | (F.col("order_date") > F.col("_mark"))
     )
     cols = [c for c in applied.columns if c not in ("_day", "_mark", "_first_day", "order_id")]
-    last = applied.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("_day")).alias("_a")).select(
+    return applied.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.col("_day")).alias("_a")).select(
         "order_id", *[F.col(f"_a.{c}").alias(c) for c in cols]
     )
-    return order_facts(last, customers, products)
+
+
+def replay_daily_loads(
+    bronze: DataFrame, customers: DataFrame, products: DataFrame, loaded_at: str = "loaded_at"
+) -> DataFrame:
+    """The fact a day-by-day incremental refresh ends with, computed in one
+    distributed pass instead of one job per load day.
+
+    For every order id and every UTC load day on which one of its rows
+    arrives, its staged version as of that day is the earliest of its rows
+    loaded so far (a running minimum over the per-day minima). The mark
+    before day d is the largest staged date of any version that arrived
+    before d, because the refresh only ever stores rows above the current
+    mark. A version is applied when it arrives on the first load day or its
+    date is after the mark before its day; each order keeps its last applied
+    version. Shuffles: one aggregate per (order, day), one window per order
+    over its few load days, and a window over the load days themselves (one
+    row per day).
+    """
+    present = _order_versions(bronze, loaded_at)
+    return order_facts(_last_applied(present, None, True), customers, products)
+
+
+def replay_daily_loads_stored(
+    spark: SparkSession,
+    bronze: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    path: str,
+    staging_root: str,
+    chunk_days: int | None = 366,
+    loaded_at: str = "loaded_at",
+    max_chunks: int | None = None,
+) -> None:
+    """Replay the load history into the stored fact at ``path``, a chunk
+    of ``chunk_days`` load days at a time, with the same result as one
+    refresh per day. After each chunk the fact is stored (month partitions
+    upserted) and the last completed load day is recorded next to it, so a
+    run that stops resumes after the last completed chunk; re-running a
+    chunk applies nothing new. ``chunk_days=None`` takes all remaining days
+    as one chunk (fastest; resumable only between runs). ``max_chunks``
+    stops after that many chunks.
+    """
+    progress = f"{path}_progress"
+    done = None
+    if table_exists(spark, progress):
+        done = spark.read.parquet(progress).agg(F.max("last_day")).first()[0]
+    days = [
+        r[0]
+        for r in bronze.select(F.to_date(F.col(loaded_at)).alias("d")).distinct().orderBy("d").collect()
+        if done is None or r[0] > done
+    ]
+    size = chunk_days or max(1, len(days))
+    chunks = [days[i : i + size] for i in range(0, len(days), size)]
+    for n, chunk in enumerate(chunks):
+        if max_chunks is not None and n >= max_chunks:
+            return
+        upto = chunk[-1]
+        present = _order_versions(bronze, loaded_at, upto=upto, since=done)
+        fresh = not table_exists(spark, path)
+        prior = None if fresh else stored_max(spark, path)
+        facts = order_facts(_last_applied(present, prior, fresh), customers, products)
+        if fresh:
+            write_full(facts, path)
+        else:
+            # Stored once: the upsert reads the chunk's rows several times.
+            delta = materialize(facts, "replay-chunk")
+            upsert_partitions(spark, path, delta, ["order_id"], staging_root)
+        spark.createDataFrame([(upto,)], "last_day date").write.mode("append").parquet(progress)
+        done = upto

@@ -89,3 +89,17 @@ def test_replay_equals_day_by_day_refresh(spark, folder):
     looped = incremental.read_stored(spark, path)
     replayed = incremental.replay_daily_loads(bronze, wh.stg_customers, wh.stg_products)
     assert sorted(map(repr, rows_of(looped))) == sorted(map(repr, rows_of(replayed)))
+
+
+def test_chunked_replay_resumes_to_the_same_fact(spark, folder):
+    bronze = spark.createDataFrame(LOADS, ORDER_SCHEMA)
+    wh = Warehouse(bronze, read_table(spark, folder, RAW_CUSTOMERS), read_table(spark, folder, RAW_PRODUCTS))
+    one_pass = sorted(map(repr, rows_of(incremental.replay_daily_loads(bronze, wh.stg_customers, wh.stg_products))))
+    run = run_dir(spark, "replay-chunks")
+    path = f"{run}/fct"
+    args = (spark, bronze, wh.stg_customers, wh.stg_products, path, f"{run}/staging")
+    incremental.replay_daily_loads_stored(*args, chunk_days=2, max_chunks=1)
+    incremental.replay_daily_loads_stored(*args, chunk_days=2)
+    assert sorted(map(repr, rows_of(incremental.read_stored(spark, path)))) == one_pass
+    incremental.replay_daily_loads_stored(*args, chunk_days=2)
+    assert sorted(map(repr, rows_of(incremental.read_stored(spark, path)))) == one_pass
