@@ -14,7 +14,7 @@ from ..functions.columns import register_sql_functions
 from ..plans import incremental, staging
 from ..plans.marts import order_facts
 from ..plans.warehouse import MODELS, Warehouse, check_report
-from ..session import run_dir, use_utc
+from ..session import materialize, run_dir, use_utc
 from ..sources import catalog
 from ..sources.files import export_delimited, read_delimited
 from ..sources.tables import (
@@ -66,7 +66,9 @@ def monthly_revenue_table(spark: SparkSession, folder: str, schema: str | None =
     target = catalog.schema_name(schema, GOLD)
     wh = Warehouse.from_folder(spark, folder)
     name = catalog.publish_table(wh.monthly_revenue, "monthly_revenue", target)
-    return spark.table(name)
+    # A snapshot of the read-back, so a later overwrite of the shared table
+    # cannot change what this run returns.
+    return materialize(spark.table(name), "published-monthly")
 
 
 def upserted_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +230,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
          for m in MODELS],
     )
     failed = report.groupBy("model").agg(F.count_if(F.col("failures") > 0).alias("failed_checks"))
-    return counts.join(failed, "model", "left").select(
+    summary = counts.join(failed, "model", "left").select(
         "model", "row_count", F.coalesce("failed_checks", F.lit(0)).cast("bigint").alias("failed_checks")
     )
+    return materialize(summary, "build-summary")

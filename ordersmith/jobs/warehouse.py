@@ -154,8 +154,9 @@ def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     for name in ("stg_orders", "stg_customers", "stg_products", "fct_orders"):
         wh.pin(name, materialize(wh.model(name), f"checked-{name}"))
-    report = check_report(wh.models())
-    return spark.table(publish_table(report, "check_results", AUDIT_SCHEMA))
+    report = materialize(check_report(wh.models()), "check-report")
+    publish_table(report, "check_results", AUDIT_SCHEMA)
+    return report
 
 
 AUDIT_SCHEMA = "audit"
