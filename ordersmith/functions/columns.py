@@ -53,12 +53,6 @@ def non_blank(c: str | Column) -> Column:
     return F.coalesce(strip(c), F.lit("")) != ""
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """Stripped text, or null when nothing is left."""
-    s = strip(c)
-    return F.when(s != "", s)
-
-
 def to_date_any(c: str | Column) -> Column:
     """Parse stripped ``y-m-d`` or ``y/m/d`` text (one or two digit month and
     day, four digit year from 1); null when it is not a real calendar day."""
@@ -110,21 +104,17 @@ def full_name(first: str | Column, last: str | Column) -> Column:
     return F.concat(F.trim(col(first)), F.lit(" "), F.trim(col(last)))
 
 
-def rate_pct(predicate: Column, base: str | Column, scale: int = 1) -> Column:
+def rate_pct(predicate: Column, base: str | Column, scale: int = 1, precision: int = 38) -> Column:
     """Share of rows meeting ``predicate`` among non-null ``base`` values, in
-    percent, rounded half-up."""
-    return F.round(
-        F.count_if(predicate).cast("decimal(20,0)")
-        * F.lit(HUNDRED)
-        / F.count(col(base)).cast("decimal(20,0)"),
-        scale,
-    )
+    percent, rounded half-up exactly (an aggregate)."""
+    return half_up_ratio(F.count_if(predicate) * F.lit(100), F.count(col(base)), scale, precision)
 
 
-def per_distinct(value: str | Column, key: str | Column) -> Column:
-    """Sum of ``value`` divided by the distinct count of ``key``, 2 decimals;
-    null when there is no key."""
-    return F.round(F.try_divide(F.sum(col(value)), F.count_distinct(col(key))), 2)
+def per_distinct(value: str | Column, key: str | Column, precision: int = 38) -> Column:
+    """Sum of ``value`` divided by the distinct count of ``key``, rounded
+    half-up to 2 decimals exactly; null when there is no key (an
+    aggregate)."""
+    return half_up_ratio(F.sum(col(value)), F.count_distinct(col(key)), 2, precision)
 
 
 def bucket(c: str | Column, bands: list[tuple[int, int, str]], default: str) -> Column:

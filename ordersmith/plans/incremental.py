@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.relational import newer_than
 from ..session import materialize
 from .marts import order_facts
 from .staging import type_orders
@@ -123,12 +124,8 @@ def refresh_facts(
     if not table_exists(spark, path):
         write_full(facts, path, date_col)
         return
-    mark = stored_max(spark, path, date_col)
-    if mark is None:
-        # Nothing dated is stored yet: every dated row counts as new.
-        newer = facts.where(F.col(date_col).isNotNull())
-    else:
-        newer = facts.where(F.col(date_col) > F.lit(mark))
+    # With nothing dated stored yet, every dated row counts as new.
+    newer = newer_than(facts, stored_max(spark, path, date_col), date_col)
     upsert_partitions(spark, path, newer, [key], staging_root, date_col)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.columns import half_up_ratio, mean_half_up
+from ..functions.columns import mean_half_up, per_distinct, rate_pct
 from ..operators.relational import enrich, top_per_group
 
 REVENUE_STATUSES = ("DELIVERED", "SHIPPED")
@@ -77,9 +77,7 @@ def customer_dim(customers: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == COMPLETED_STATUS).alias("completed_orders"),
         F.sum("total_amount").cast(DecimalType(35, 2)).alias("lifetime_value"),
         mean_half_up("total_amount", 2, 26).alias("avg_order_value"),
-        half_up_ratio(
-            F.count_if(F.col("status") == RETURNED_STATUS) * F.lit(100), F.count(F.lit(1)), 1, 26
-        ).alias("return_rate_pct"),
+        rate_pct(F.col("status") == RETURNED_STATUS, F.lit(1), 1, 26).alias("return_rate_pct"),
     )
     dim = customers.select("customer_id", "full_name", "email", "country", "signup_date")
     # Null ids never match, so the null-id customer keeps null metrics.
@@ -122,9 +120,7 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.round(F.sum("total_amount"), 2).cast(DecimalType(36, 2)).alias("total_revenue"),
         mean_half_up("total_amount", 2, 26).alias("avg_order_value"),
-        half_up_ratio(F.sum("total_amount"), F.count_distinct("customer_id"), 2, 35).alias(
-            "revenue_per_customer"
-        ),
+        per_distinct("total_amount", "customer_id", 35).alias("revenue_per_customer"),
     )
     winners = top_per_group(
         rev, ["month"], "product_category", F.col("total_amount"), "top_category_revenue"
