@@ -21,17 +21,31 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def builder_defaults(builder: SparkSession.Builder) -> SparkSession.Builder:
+def builder_defaults(
+    builder: SparkSession.Builder, shuffle_partitions: int = 2000
+) -> SparkSession.Builder:
     """Settings a production session should carry for these jobs.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
     skewed join partitions (one customer may hold a tenth of all orders).
+    ``shuffle_partitions`` is the upper bound AQE coalesces down from; size
+    it so the largest shuffle (the raw order deduplication) gives partitions
+    of a few hundred megabytes, about input bytes / 256 MB. Stream state uses
+    the RocksDB store so redelivery digests and running totals spill to disk
+    instead of living on the executor heap.
     """
     return (
         builder.config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", "256m")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
