@@ -38,12 +38,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def write_full(df: DataFrame, path: str, date_col: str = "order_date") -> None:
+def write_full(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
     """Store ``df`` at ``path`` partitioned by order month, replacing it.
-    Each task writes its own rows into per-month files, so a busy month is
-    written by many tasks rather than funnelled through one."""
+    Rows are range-partitioned on (month, ``spread``) first, so each task
+    writes one or two month folders (few files per month rather than one per
+    task and month) while a busy month is still split over many tasks."""
     (
         with_month(df, date_col)
+        .repartitionByRange(MONTH, spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(MONTH)
