@@ -103,3 +103,18 @@ def test_chunked_replay_resumes_to_the_same_fact(spark, folder):
     assert sorted(map(repr, rows_of(incremental.read_stored(spark, path)))) == one_pass
     incremental.replay_daily_loads_stored(*args, chunk_days=2)
     assert sorted(map(repr, rows_of(incremental.read_stored(spark, path)))) == one_pass
+
+
+def test_checked_append_refuses_a_different_schema(spark):
+    from ordersmith.sources import catalog
+
+    target = catalog.publish_table(
+        spark.createDataFrame([("A", 1)], "order_id string, quantity int"), "checked_target", "staging_checks"
+    )
+    wrong = spark.createDataFrame([("B", "2")], "order_id string, quantity string")
+    diff = catalog.append_checked(wrong, target)
+    assert [(r.column_name, r.issue) for r in diff.collect()] == [("quantity", "type_mismatch")]
+    assert spark.table(target).count() == 1
+    right = spark.createDataFrame([("C", 3)], "order_id string, quantity int")
+    assert catalog.append_checked(right, target).isEmpty()
+    assert sorted(r.order_id for r in spark.table(target).collect()) == ["A", "C"]
