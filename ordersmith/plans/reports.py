@@ -158,4 +158,4 @@ def customer_segments(customers: DataFrame) -> DataFrame:
     buyers = customers.where(F.col("total_orders").isNotNull())
     return buyers.groupBy(
         bucket("total_orders", SEGMENTS, LOYAL_SEGMENT).alias("customer_segment")
-    ).agg(F.count("customer_id").alias("customer_count")).where("customer_count > 0")
+    ).agg(F.count("customer_id").alias("customer_count"))
