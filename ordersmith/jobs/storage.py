@@ -79,7 +79,7 @@ def upserted_orders(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run}/stg_orders"
     incremental.write_full(staging.stage_orders(read_table(spark, folder, RAW_ORDERS)), path)
     delta = staging.stage_orders(read_table(spark, folder, ORDER_UPDATES))
-    incremental.upsert_partitions(spark, path, delta, ["order_id"], f"{run}/staging")
+    incremental.upsert_partitions(spark, path, delta, ["order_id"])
     return incremental.read_stored(spark, path)
 
 
@@ -96,30 +96,25 @@ def incremental_facts(spark: SparkSession, folder: str) -> DataFrame:
     customers = read_table(spark, folder, RAW_CUSTOMERS)
     products = read_table(spark, folder, RAW_PRODUCTS)
     first = Warehouse(read_table(spark, folder, RAW_ORDERS), customers, products)
-    incremental.refresh_facts(spark, path, first.fct_orders, f"{run}/staging")
+    incremental.refresh_facts(spark, path, first.fct_orders)
     both = Warehouse(_both_loads(spark, folder), customers, products)
-    incremental.refresh_facts(spark, path, both.fct_orders, f"{run}/staging")
+    incremental.refresh_facts(spark, path, both.fct_orders)
     return incremental.read_stored(spark, path)
 
 
-def replayed_facts(spark: SparkSession, folder: str, chunk_days: int | None = None) -> DataFrame:
+def replayed_facts(spark: SparkSession, folder: str, chunk_days: int = 600) -> DataFrame:
     """The stored fact after replaying both loads one load day at a time.
-    Load days are processed in chunks of ``chunk_days`` (all at once by
-    default); the fact and the last completed day are stored after every
-    chunk, so a stopped run resumes after its last completed chunk."""
+    Load days are processed in chunks of ``chunk_days``; the fact and the last
+    completed day are stored after every chunk. A call that follows one that
+    was stopped goes on after its last completed chunk; once a replay has
+    finished, the next call starts a new one."""
     use_utc(spark)
-    run = run_dir(spark, "daily-replay")
     wh = Warehouse.from_folder(spark, folder)
-    path = f"{run}/fct_orders"
+    path, log = incremental.resumable_path(spark, "daily-replay", folder)
     incremental.replay_daily_loads_stored(
-        spark,
-        _both_loads(spark, folder),
-        wh.stg_customers,
-        wh.stg_products,
-        path,
-        f"{run}/staging",
-        chunk_days=chunk_days,
+        spark, _both_loads(spark, folder), wh.stg_customers, wh.stg_products, path, chunk_days=chunk_days
     )
+    incremental.finish(spark, path, log)
     return incremental.read_stored(spark, path)
 
 
@@ -144,12 +139,14 @@ def appended_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def update_schema_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Differences between the later order load as stored and the staged
-    orders' columns; any row means the batch must not be appended."""
-    batch = read_table(spark, folder, ORDER_UPDATES)
-    target = staging.stage_orders(read_table(spark, folder, RAW_ORDERS))
-    return catalog.schema_diff(batch.schema, target.schema, spark)
+def append_updates_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to append the later order load as it arrived to the table of staged
+    orders. Its columns differ, so the append is refused and the table stays
+    as it is; returns the differences."""
+    use_utc(spark)
+    staged = staging.stage_orders(read_table(spark, folder, RAW_ORDERS))
+    target = catalog.publish_table(staged, "stg_orders_checked", SILVER)
+    return catalog.append_checked(read_table(spark, folder, ORDER_UPDATES), target)
 
 
 def currency_from_cents_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +193,7 @@ def backfilled_facts(spark: SparkSession, folder: str) -> DataFrame:
     incremental.write_full(wh.fct_orders, path)
     legacy = read_table(spark, folder, LEGACY_ORDERS).select(*staging.ORDER_COLUMNS)
     archived = order_facts(legacy, wh.stg_customers, wh.stg_products)
-    incremental.with_month(archived).write.mode("append").partitionBy(incremental.MONTH).parquet(path)
+    incremental.append_rows(archived, path)
     return incremental.read_stored(spark, path)
 
 
@@ -213,7 +210,9 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     }
     built = {}
     for name, sql in views.items():
-        built[name] = spark.table(catalog.publish_view(spark, sql.format(bronze=bronze), name, SILVER))
+        # The view stays for its readers; this build reads it once.
+        view = catalog.publish_view(spark, sql.format(bronze=bronze), name, SILVER)
+        built[name] = materialize(spark.table(view), f"built-{name}")
     wh = Warehouse(spark.table(f"{bronze}.raw_orders"), spark.table(f"{bronze}.raw_customers"),
                    spark.table(f"{bronze}.raw_products"))
     for name, df in built.items():

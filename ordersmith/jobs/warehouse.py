@@ -14,7 +14,7 @@ from ..operators import quality
 from ..operators.relational import filter_by
 from ..plans import incremental, reports, staging
 from ..plans.marts import REVENUE_STATUSES, delivered_value
-from ..plans.warehouse import ORDER_STATUSES, Warehouse, check_report
+from ..plans.warehouse import MODELS, ORDER_STATUSES, Warehouse, check_report
 from ..session import materialize, run_dir, use_utc
 from ..sources.catalog import publish_table
 from ..sources.tables import ORDER_UPDATES, RAW_ORDERS, read_table
@@ -147,12 +147,11 @@ def non_positive_quantities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade the fifty declared checks. The staging models and the fact,
-    which most checks and all marts read, are built once and stored below
-    the shared folder; the checks then scan stored rows instead of
-    rebuilding the deduplication and the fact joins for every check."""
+    """Grade the fifty declared checks. Every model is built once, from the
+    stored ones it reads, and stored below the shared folder; the checks then
+    scan stored rows."""
     wh = _wh(spark, folder)
-    for name in ("stg_orders", "stg_customers", "stg_products", "fct_orders"):
+    for name in MODELS:
         wh.pin(name, materialize(wh.model(name), f"checked-{name}"))
     report = materialize(check_report(wh.models()), "check-report")
     publish_table(report, "check_results", AUDIT_SCHEMA)

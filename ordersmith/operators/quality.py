@@ -180,7 +180,7 @@ def raise_on_errors(report: DataFrame) -> DataFrame:
     """Return ``report`` unchanged, or raise ``ChecksFailed`` listing the
     failing checks, so a scheduler sees a failing exit status."""
     failing = report.where(F.col("status") == "error").select("model", "check_name", "column_name")
-    bad = failing.limit(50).collect()
+    bad = failing.collect()
     if bad:
         listed = ", ".join(f"{r.model}.{r.column_name}:{r.check_name}" for r in bad)
         raise ChecksFailed(f"data checks failed: {listed}")

@@ -1,78 +1,105 @@
 """Incremental maintenance of stored tables on plain Parquet.
 
-Tables are stored partitioned by order month. A keyed upsert rewrites only
-the month partitions that hold a changed key: the new content of those
-months is computed and written to a staging folder first, then swapped in
-with dynamic partition overwrite, so the table never holds a half-written
-month and a failed run leaves the old months in place. Upserts are
-idempotent: applying the same batch again changes nothing.
+A table is a folder of month partitions and a small list of which of them are
+current. A keyed upsert rewrites only the months that hold a changed key, into
+new files, and then appends the new list in a single file: readers see the old
+table or the new one, never a mixture, and a run that stops midway changes
+nothing. Upserts are idempotent: applying the same batch again gives the same
+rows.
 """
 
 from __future__ import annotations
 
-import re
+import hashlib
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.relational import newer_than
-from ..session import materialize
+from ..session import materialize, shared_dir
 from .marts import order_facts
 from .staging import type_orders
 
 MONTH = "order_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+#: One line per month of a version; an empty table has one without a folder.
+VERSION_SCHEMA = "version long, month string, folder string, latest date, schema string"
 
 
 def with_month(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_full(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
-    """Store ``df`` at ``path`` partitioned by order month, replacing it.
+def current_months(spark: SparkSession, path: str) -> list | None:
+    """The current version's lines, one per month; None without a table."""
+    if not path_exists(spark, f"{path}/versions"):
+        return None
+    lines = spark.read.schema(VERSION_SCHEMA).json(f"{path}/versions")
+    last = lines.agg(F.max("version")).first()[0]
+    return None if last is None else lines.where(F.col("version") == last).collect()
+
+
+def _store(df: DataFrame, path: str, date_col: str, spread: str) -> list[tuple]:
+    """Write ``df`` to new month folders and return their lines.
+
     Rows are range-partitioned on (month, ``spread``) first, so each task
     writes one or two month folders (few files per month rather than one per
     task and month) while a busy month is still split over many tasks."""
-    (
-        with_month(df, date_col)
-        .repartitionByRange(MONTH, spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
+    with_month(df, date_col).repartitionByRange(MONTH, spread).write.partitionBy(MONTH).parquet(folder)
+    if not any(f"/{MONTH}=" in name for name in df.sparkSession.read.schema(df.schema).parquet(folder).inputFiles()):
+        return []
+    stored = df.sparkSession.read.parquet(folder)
+    months = stored.groupBy(F.col(MONTH).cast("string").alias("m")).agg(F.max(date_col).alias("latest")).collect()
+    return [(r["m"], f"{folder}/{MONTH}={r['m'] or NO_MONTH}", r["latest"]) for r in months]
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(MONTH)
+def _publish(spark: SparkSession, path: str, months: list[tuple], schema: StructType) -> None:
+    """Make ``months`` the table's current content, by appending one file."""
+    before = current_months(spark, path)
+    version = before[0]["version"] + 1 if before else 1
+    lines = [(version, *m, schema.json()) for m in months or [(None, None, None)]]
+    spark.createDataFrame(lines, VERSION_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/versions")
 
 
-def stored_max(spark: SparkSession, path: str, col: str = "order_date"):
-    """Largest stored value of ``col`` (None for an empty or missing table).
+def _read(spark: SparkSession, lines: list) -> DataFrame:
+    schema = StructType.fromJson(json.loads(lines[0]["schema"]))
+    folders = [r["folder"] for r in lines if r["folder"]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    The latest month is found from the partition folder names alone, so
-    only that month's files are scanned, not the whole table."""
-    if not table_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path)
-    months = sorted(
-        {m for f in stored.inputFiles() for m in re.findall(rf"/{MONTH}=(\d{{4}}-\d{{2}})/", f)}
-    )
-    if months:
-        latest = stored.where(F.col(MONTH) == months[-1]).agg(F.max(col)).first()[0]
-        if latest is not None:
-            return latest
-    return stored.agg(F.max(col)).first()[0]
+
+def write_full(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
+    """Store ``df`` as the table at ``path``, replacing what it held."""
+    _publish(df.sparkSession, path, _store(df, path, date_col, spread), df.schema)
+
+
+def append_rows(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
+    """Add ``df`` to the table at ``path`` in one write."""
+    spark = df.sparkSession
+    lines = current_months(spark, path)
+    kept = [(r["month"], r["folder"], r["latest"]) for r in lines if r["folder"]]
+    df = df.select(*_read(spark, lines).columns)
+    _publish(spark, path, kept + _store(df, path, date_col, spread), _read(spark, lines).schema)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows; later changes don't reach this read."""
+    return _read(spark, current_months(spark, path))
+
+
+def stored_max(spark: SparkSession, path: str):
+    """Largest stored date (None for an empty or missing table), as listed
+    with the months; no data file is read."""
+    return max((r["latest"] for r in current_months(spark, path) or [] if r["latest"]), default=None)
 
 
 def upsert_partitions(
@@ -80,42 +107,35 @@ def upsert_partitions(
     path: str,
     delta: DataFrame,
     keys: Sequence[str],
-    staging_root: str,
     date_col: str = "order_date",
 ) -> None:
     """Replace stored rows whose key is in ``delta`` and insert the rest,
-    rewriting only the month partitions that hold a changed key (old or
-    new month of that key)."""
-    if not table_exists(spark, path):
+    rewriting only the month partitions that hold a changed key (old or new
+    month of that key). A month left without rows is dropped from the table."""
+    lines = current_months(spark, path)
+    if lines is None:
         write_full(delta, path, date_col)
         return
+    # Stored once: it is read for its keys, its months and its rows.
+    delta = materialize(delta, "upsert-batch")
     if delta.isEmpty():
         return
-    stored = spark.read.parquet(path)
-    delta_m = with_month(delta, date_col)
-    changed = delta_m.select(*keys).distinct()
-    touched_old = stored.join(changed, list(keys), "left_semi").select(MONTH)
-    months = touched_old.union(delta_m.select(MONTH)).distinct()
-    # eqNullSafe keeps the undated partition addressable.
-    in_months = stored.join(months, stored[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    kept = in_months.join(changed, list(keys), "left_anti")
-    rewritten = kept.unionByName(delta_m.select(*stored.columns))
-    stage = f"{staging_root}/upsert-{uuid.uuid4().hex[:12]}"
-    rewritten.write.partitionBy(MONTH).parquet(stage)
-    staged = spark.read.parquet(stage)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    stored = _read(spark, lines)
+    changed = delta.select(*keys).distinct()
+    held = with_month(stored, date_col).select(*keys, MONTH).join(changed, list(keys), "left_semi").select(MONTH)
+    months = {r[0] for r in held.union(with_month(delta, date_col).select(MONTH)).distinct().collect()}
+    untouched = [(r["month"], r["folder"], r["latest"]) for r in lines if r["folder"] and r["month"] not in months]
+    rewritten = [r for r in lines if r["folder"] and r["month"] in months]
+    rows = delta.select(*stored.columns)
+    if rewritten:
+        rows = _read(spark, rewritten).join(changed, list(keys), "left_anti").select(*stored.columns).unionByName(rows)
+    _publish(spark, path, untouched + _store(rows, path, date_col, keys[0]), stored.schema)
 
 
 def refresh_facts(
     spark: SparkSession,
     path: str,
     facts: DataFrame,
-    staging_root: str,
     date_col: str = "order_date",
     key: str = "order_id",
 ) -> None:
@@ -123,12 +143,12 @@ def refresh_facts(
     full; later runs upsert by ``key`` only the rows dated strictly after
     the stored maximum date. Late orders, more orders on the stored maximum
     day and status changes of stored orders are therefore not applied."""
-    if not table_exists(spark, path):
+    lines = current_months(spark, path)
+    if lines is None or not any(r["folder"] for r in lines):
+        # Nothing stored yet, by no run or by one that had no rows.
         write_full(facts, path, date_col)
         return
-    # With nothing dated stored yet, every dated row counts as new.
-    newer = newer_than(facts, stored_max(spark, path, date_col), date_col)
-    upsert_partitions(spark, path, newer, [key], staging_root, date_col)
+    upsert_partitions(spark, path, newer_than(facts, stored_max(spark, path), date_col), [key], date_col)
 
 
 def _order_versions(
@@ -209,7 +229,6 @@ def replay_daily_loads_stored(
     customers: DataFrame,
     products: DataFrame,
     path: str,
-    staging_root: str,
     chunk_days: int | None = 366,
     loaded_at: str = "loaded_at",
     max_chunks: int | None = None,
@@ -225,7 +244,7 @@ def replay_daily_loads_stored(
     """
     progress = f"{path}_progress"
     done = None
-    if table_exists(spark, progress):
+    if path_exists(spark, progress):
         done = spark.read.parquet(progress).agg(F.max("last_day")).first()[0]
     days = [
         r[0]
@@ -239,14 +258,37 @@ def replay_daily_loads_stored(
             return
         upto = chunk[-1]
         present = _order_versions(bronze, loaded_at, upto=upto, since=done)
-        fresh = not table_exists(spark, path)
+        fresh = current_months(spark, path) is None
         prior = None if fresh else stored_max(spark, path)
         facts = order_facts(_last_applied(present, prior, fresh), customers, products)
         if fresh:
             write_full(facts, path)
         else:
-            # Stored once: the upsert reads the chunk's rows several times.
-            delta = materialize(facts, "replay-chunk")
-            upsert_partitions(spark, path, delta, ["order_id"], staging_root)
+            upsert_partitions(spark, path, facts, ["order_id"])
         spark.createDataFrame([(upto,)], "last_day date").write.mode("append").parquet(progress)
         done = upto
+
+
+def resumable_path(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """(path, log) for a run of ``job`` over ``source``: the path of the last
+    run that didn't finish, or else a new one. Pass both to :func:`finish`
+    when the run has stored its result."""
+    log = f"{shared_dir(spark)}/ordersmith/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    runs = [] if not path_exists(spark, f"{log}/runs") else spark.read.schema("path string, finished boolean").json(
+        f"{log}/runs"
+    ).groupBy("path").agg(F.max("finished").alias("finished")).where("not finished").collect()
+    if runs:
+        return runs[0]["path"], log
+    path = f"{log}/{uuid.uuid4().hex[:12]}"
+    _note(spark, log, path, False)
+    return path, log
+
+
+def finish(spark: SparkSession, path: str, log: str) -> None:
+    _note(spark, log, path, True)
+
+
+def _note(spark: SparkSession, log: str, path: str, finished: bool) -> None:
+    spark.createDataFrame([(path, finished)], "path string, finished boolean").coalesce(1).write.mode("append").json(
+        f"{log}/runs"
+    )

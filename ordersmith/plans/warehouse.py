@@ -102,7 +102,7 @@ def declared_checks() -> list[TableChecks]:
             not_null=staging.ORDER_COLUMNS,
             unique=["order_id"],
             accepted={"status": ORDER_STATUSES, "payment_method": PAYMENT_METHODS},
-            custom={"positive_quantity": ("quantity", "quantity <= 0")},
+            custom={"custom": ("quantity", "quantity <= 0")},
         ),
         TableChecks(
             "stg_customers",

@@ -54,17 +54,13 @@ def builder_defaults(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder below the catalog's warehouse
-    location (which a cluster keeps on shared storage for its tables) is
-    taken and registered as the checkpoint folder, so ``checkpoint()`` and
-    streaming state never land in a machine-local temporary folder.
+    It must be set: any default would be a folder of one machine, where the
+    other machines couldn't read what a job stores between its steps.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        folder = f"{warehouse.rstrip('/')}/_ordersmith_checkpoints"
-        spark.sparkContext.setCheckpointDir(folder)
-    elif not spark.sparkContext.getCheckpointDir():
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -9,11 +9,12 @@ and the offsets are joined back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Dialect shared by reader and writer: RFC 4180 quoting (a quote inside a
 # quoted field is doubled) and no trimming on either side.
@@ -44,6 +45,19 @@ def _line_positions(lines: DataFrame) -> DataFrame:
     )
 
 
+def _widest_header(spark: SparkSession, path: str, sep: str) -> int:
+    """The most columns that the first line of any file names. Files may
+    differ in width; the reader would otherwise take the first file's."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return headers.agg(F.max(F.size(F.split("header", re.escape(sep), -1)))).first()[0] or 1
+
+
 def read_csv_by_header(
     spark: SparkSession,
     path: str,
@@ -60,13 +74,17 @@ def read_csv_by_header(
     lines are numbered across them in file-name order, as written by
     ``write_files_per_key``. A missing ``path`` raises. Empty fields read as
     null."""
+    width = _widest_header(spark, path, sep)
+    partitions = [c for c in spark.read.text(path).columns if c != "value"]
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     raw = (
-        spark.read.options(**CSV_DIALECT)
+        spark.read.schema(schema)
+        .options(**CSV_DIALECT)
         .options(header="false", sep=sep, multiLine=str(multi_line).lower(), mode="PERMISSIVE")
         .csv(path)
     )
     fields = [c for c in raw.columns if c.startswith("_c")]
-    extra = [c for c in raw.columns if not c.startswith("_c")]
+    extra = partitions
     scanned = raw.select(
         *raw.columns,
         F.col("_metadata.file_path").alias("_file"),
@@ -151,20 +169,30 @@ def read_delimited(
     unquoted field is null and a quoted empty field is the empty string."""
     return (
         spark.read.options(**CSV_DIALECT)
-        .options(header="true", sep=sep, multiLine=str(multi_line).lower(), nullValue="", emptyValue="")
+        # Unquoted empty fields take the null value, which no quoted text equals.
+        .options(header="true", sep=sep, multiLine=str(multi_line).lower(), nullValue="\x01", emptyValue="")
         .options(mode="FAILFAST", enforceSchema="false")
         .schema(schema)
         .csv(path)
     )
 
 
+def _field(column: Column, sep: str) -> Column:
+    """A value as a delimited field: null is empty; text that is empty, has
+    outer spaces or holds the separator, a quote or a line break is quoted."""
+    text = column.cast("string")
+    special = (text == "") | text.rlike(r'^\s|\s$|["\r\n]') | text.contains(sep)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(special, quoted).otherwise(text), F.lit(""))
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
-    """Write ``df`` as headed delimited text files in parallel, one or more
-    per task, quoting fields that hold the separator, quotes, line breaks or
-    outer spaces; null is an empty unquoted field."""
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_DIALECT)
-        .options(header="true", sep=sep, nullValue="", emptyValue='""', dateFormat="yyyy-MM-dd")
-        .csv(path)
-    )
+    """Write ``df`` as headed delimited text files in parallel, one per task.
+    Null is an empty unquoted field, the empty text a quoted one."""
+    header = sep.join(df.columns)
+    line = F.concat_ws(sep, *[_field(df[c], sep) for c in df.columns])
+    # The first row of every task carries the header of its file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")).write.mode(
+        "overwrite"
+    ).text(path)
