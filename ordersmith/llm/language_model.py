@@ -13,6 +13,7 @@ meet, shard by shard, so neither the model nor a text has to fit in one piece.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.columns import bit_filter
@@ -116,6 +117,10 @@ def train(trusted: DataFrame, text: str = "text") -> str:
     for order in range(ORDER - 1, 0, -1):
         # How many different characters come before the shorter n-gram.
         counts[order] = counts[order + 1].select(_suffix(order).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    # Order 0 has one row: what single characters leave to those never seen.
+    even = F.lit(-BITS * math.log(2)).alias("logp")
+    unseen = _contexts(counts[1]).select(F.col("context").alias("gram"), even, F.log("rest").alias("pass_on"))
+    unseen.coalesce(1).write.parquet(f"{folder}/order=0")
     lower: DataFrame | None = None
     for order in range(1, ORDER + 1):
         table = _probabilities(counts[order], order, lower)
@@ -212,14 +217,12 @@ class Scorer:
         return logp, pass_on
 
     def _compute(self, grams: np.ndarray) -> np.ndarray:
-        total, weight = np.full(len(grams), -BITS * np.log(2), np.float32), None
+        total = np.full(len(grams), -BITS * math.log(2), np.float32)
         for order in range(1, ORDER + 1):
             part = grams & np.uint64((1 << BITS * order) - 1)
             logp, _ = self._find(order, part)
-            if order > 1:
-                _, weight = self._find(order - 1, part >> np.uint64(BITS))
-                total = total + weight
-            total = np.where(np.isnan(logp), total, logp)
+            _, pass_on = self._find(order - 1, part >> np.uint64(BITS))
+            total = np.where(np.isnan(logp), total + pass_on, logp)
         return total
 
     def score(self, grams: np.ndarray) -> np.ndarray:
@@ -238,14 +241,15 @@ def _scorer(shards: tuple[tuple[int, tuple[str, ...]], ...]) -> Scorer:
     return Scorer({order: list(files) for order, files in shards})
 
 
+def shard_files(spark: SparkSession, folder: str) -> dict[int, list[str]]:
+    """The model's files by order."""
+    return {n: sorted(spark.read.parquet(f"{folder}/order={n}").inputFiles()) for n in range(ORDER + 1)}
+
+
 def score_texts(rows: DataFrame, folder: str) -> DataFrame:
     """``rows`` (doc_id as text, key, lang, text) with ``n_chars`` and ``nats``,
     the text's negative log probability, in place of the text."""
-    spark = rows.sparkSession
-    shards = tuple(
-        (order, tuple(sorted(spark.read.parquet(f"{folder}/order={order}").inputFiles())))
-        for order in range(1, ORDER + 1)
-    )
+    shards = tuple((order, tuple(files)) for order, files in shard_files(rows.sparkSession, folder).items())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = _scorer(shards)
