@@ -103,8 +103,9 @@ def _suffix(order: int) -> Column:
     return F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
 
 
-def train(trusted: DataFrame, text: str = "text") -> str:
+def train(trusted: DataFrame, text: str = "text", without: DataFrame | None = None) -> str:
     """Train on all rows of ``trusted`` and return the model's shared folder.
+    Rows of ``trusted`` that are listed in ``without`` too don't count.
 
     The folder has one table per order: n-gram, log probability of its last
     character, and the log weight with which it passes unseen continuations on
@@ -113,7 +114,11 @@ def train(trusted: DataFrame, text: str = "text") -> str:
     spark = trusted.sparkSession
     folder = run_dir(spark, "language-model")
     counted = trusted.select(trusted[text].alias("text")).mapInPandas(_count, "gram long, n long")
-    counts = {ORDER: materialize(counted.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")}
+    if without is not None:
+        others = without.select(without[text].alias("text")).mapInPandas(_count, "gram long, n long")
+        counted = counted.union(others.select("gram", -F.col("n")))
+    counted = counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0")
+    counts = {ORDER: materialize(counted, "gram-counts")}
     for order in range(ORDER - 1, 0, -1):
         # How many different characters come before the shorter n-gram.
         counts[order] = counts[order + 1].select(_suffix(order).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
@@ -290,8 +295,13 @@ def classify_quality(
         docs[text].alias("text"),
     )
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    # A filter of fixed size finds the trusted texts where they lie. It lets some
+    # others pass; only those are shuffled, to take their counts off again.
     is_good = bit_filter(good, "doc_id")
-    folder = train(rows.where(is_good(F.col("doc_id"))).join(good, "doc_id", "left_semi"))
+    passed = rows.where(F.col("doc_id").isNotNull() & is_good(F.col("doc_id")))
+    wrong = materialize(passed.select("doc_id").distinct().join(good, "doc_id", "left_anti"), "not-trusted")
+    is_wrong = bit_filter(wrong, "doc_id")
+    folder = train(passed, without=passed.where(is_wrong(F.col("doc_id"))).join(wrong, "doc_id", "left_semi"))
     scored = score_texts(rows.withColumn("doc_id", F.col("doc_id").cast("string")), folder)
     scored = materialize(scored.withColumn("doc_id", F.col("doc_id").cast(kind)), "perplexity")
 
