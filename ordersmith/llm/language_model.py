@@ -42,7 +42,7 @@ SHARD_ROWS = 1_000_000
 KEPT_SHARDS = 6
 
 _START, _END = 2, 3
-_CHUNK = 2_000_000
+_CHUNK = 500_000
 _MEMO_BITS = 20
 
 

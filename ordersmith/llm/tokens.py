@@ -15,8 +15,8 @@ from collections import ChainMap
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a worker (about 150 MB); beyond that it starts afresh.
-REMEMBERED = 900_000
+#: Pieces remembered by a worker (about 120 MB); beyond that it starts afresh.
+REMEMBERED = 700_000
 #: A single space between two words, and white space next to another.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _WIDE = re.compile(r"\s\s|^\s$|\s$")
