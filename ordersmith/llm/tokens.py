@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import ChainMap
 
 import numpy as np
@@ -39,7 +40,7 @@ class PieceEncoder:
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: np.array(e.ids, np.uint32).tobytes() for p, e in zip(pieces, found, strict=True)}
+        return {p: array("I", e.ids).tobytes() for p, e in zip(pieces, found, strict=True)}
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces, of which the words themselves (without
