@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ..plans import cleansing
 from ..session import run_dir, use_utc
-from ..sources.files import read_csv_by_header, write_csv, write_files_per_key
+from ..sources.files import read_csv_by_header, read_delimited, write_csv, write_files_per_key
 from ..sources.tables import LEGACY_ORDERS, RAW_SALES, read_table
 
 SALES_FIELDS = ["transaction_id", "date", "product_id", "quantity", "price"]
+CLEAN_SCHEMA = "transaction_id string, date date, product_id string, quantity bigint, price double"
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +93,11 @@ def ingest_sales_files(
     return cleansing.audit(stored)
 
 
+def read_clean_sales(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean rows that ``ingest_sales_files`` wrote, typed."""
+    return read_delimited(spark, clean_path, CLEAN_SCHEMA, sep=",")
+
+
 def legacy_orders_inferred(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the order archive as headed CSV and read it back letting the
     reader infer each column's type (one extra pass over the files)."""

@@ -9,11 +9,16 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
+#: Tables stored by :func:`materialize` inside each open :func:`scratch` block.
+_scratch: list[list[str]] = []
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; months and load days are UTC."""
@@ -76,5 +81,22 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     re-sampling) the lineage. One write job, no second pass."""
     spark = df.sparkSession
     path = f"{run_dir(spark, job)}/data"
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the intermediate tables that
+    :func:`materialize` stored inside it. Store the block's result elsewhere
+    before it ends."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for stored in _scratch.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored)
+            path.getFileSystem(conf).delete(path, True)

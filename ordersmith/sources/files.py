@@ -162,7 +162,7 @@ def write_files_per_key(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, sep: str = "|", multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = "|", multi_line: bool = True
 ) -> DataFrame:
     """Read headed delimited files with a declared schema (no inference).
     Quoted fields may hold the separator, quotes and line breaks; an empty

@@ -1,12 +1,13 @@
 """The whole sales ingest over CSV files (made-up sale lines for the test)."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from ordersmith.jobs.sales import SALES_FIELDS, ingest_sales_files
+from ordersmith.jobs.sales import SALES_FIELDS, ingest_sales_files, read_clean_sales
 from ordersmith.sources.files import read_csv_by_header
 
 DAY1 = (
@@ -45,6 +46,8 @@ def test_ingest_files(spark):
     assert clean.columns == SALES_FIELDS
     got = sorted((r.transaction_id, r.product_id, r.quantity, r.price) for r in clean.collect())
     assert got == [("T2", "PROD_B", "1", "3.5"), ("T4", 'PROD_"Q"', "3", "4.0")]
+    typed = sorted(tuple(r) for r in read_clean_sales(spark, clean_path).collect())
+    assert typed[0] == ("T2", dt.date(2024, 1, 1), "PROD_B", 1, 3.5)
     rejects = spark.read.parquet(quarantine)
     assert rejects.count() == 5
 
