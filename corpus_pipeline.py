@@ -19,7 +19,7 @@ from ordersmith.llm.rows import drop_rows, keep_one
 from ordersmith.llm.secrets import redact
 from ordersmith.llm.simhash import near_duplicates
 from ordersmith.llm.tokens import tokenizer_path
-from ordersmith.session import materialize
+from ordersmith.session import materialize, run_dir, scratch
 from ordersmith.sources.tables import read_table
 
 #: What identifies a row of documents from stage to stage.
@@ -74,8 +74,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``, each one's result being
-    stored and read again by the next."""
+    stored and read again by the next. What a stage stored on its way is deleted
+    when its result is there."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"corpus-{name}")
+        stored = f"{run_dir(spark, f'corpus-{name}')}/data"
+        with scratch(spark):
+            stage(spark, docs, folder).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
