@@ -158,7 +158,7 @@ def test_contamination_matches_brute_force(spark):
 def test_piecewise_ids_equal_whole_ids(name):
     random.seed(6)
     encoder = tokens.PieceEncoder(tokens.tokenizer_path(name))
-    parts = ["a", "don't", "é", " ", " ", "\n", "\t", "\0", "\xa0", "12", ".", "!!", "'s", "́", "<|endoftext|>", "Z", "日本"]
+    parts = ["a", "don't", "é", " ", " ", "\n", "\t", "\0", "\xa0", "12", "7", " 7a", ".", "!!", "'s", "́", "<|endoftext|>", "Z", "日本"]
     for _ in range(3000):
         text = "".join(random.choice(parts) for _ in range(random.randint(0, 9)))
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
