@@ -2,9 +2,14 @@
 
 What belongs to a site rather than to an article looks and reads the same on
 page after page. All pages of a host are merged into one style tree: elements
-with the same path of tags and classes are one node, and the node keeps count
-of the layouts and the texts seen there. The entropy of these counts is the
-node's importance. Branches of low importance are removed from every page.
+at the same place are one node, and the node keeps count of what was seen
+there, layout and text. The entropy of these counts is the node's importance.
+What repeats at nodes of low importance is removed from the pages.
+
+A place is a path of tags and classes, with the position among siblings that
+are alike. Positions are counted from the first sibling and from the last, as
+a site's frame stands both before and after articles of any length; so each
+element belongs to two nodes.
 
 Menus, footers, adverts and the like that change from page to page can't be
 told that way, but their markup names them; those go first.
@@ -13,7 +18,9 @@ told that way, but their markup names them; those go first.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -62,12 +69,14 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_NUMBER = re.compile(r"[0-9]+")
 
 
 class Element(NamedTuple):
     tag: str
-    path: str
-    named: bool  # it has a class, an id or a role
+    kind: str  # its tag, class, id and role, without numbers
+    position: int  # among siblings of the same kind
+    judged: bool  # it is a block, or has a class, an id or a role
     dropped: bool
     article: str  # the kind of main element that it lies in, or ""
     above: tuple[int, ...]  # the elements around it, itself included
@@ -78,7 +87,8 @@ class Page(HTMLParser):
 
     def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", "", False, False, "", (0,))]
+        self.elements = [Element("", "", 0, False, False, "", (0,))]
+        self.siblings: Counter[tuple[int, str]] = Counter()
         self.open, self.block = [0], 0
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html or "")
@@ -109,8 +119,11 @@ class Page(HTMLParser):
             or (not article and (tag == "header" or not names.isdisjoint(HEADER_NAMES)) and tag != "body")
         )
         at = len(self.elements)
-        path = f"{around.path}/{tag}.{label}" if label else f"{around.path}/{tag}"
-        self.elements.append(Element(tag, path, bool(label), dropped, article, (*around.above, at)))
+        kind = f"{tag}.{_NUMBER.sub('0', label)}" if label else tag
+        position = self.siblings[self.open[-1], kind]
+        self.siblings[self.open[-1], kind] += 1
+        judged = tag not in ("html", "body") and (bool(label) or tag in BLOCK_TAGS)
+        self.elements.append(Element(tag, kind, position, judged, dropped, article, (*around.above, at)))
         self.open.append(at)
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,68 +154,65 @@ class Page(HTMLParser):
         return self.texts
 
 
-def branches(page: Page) -> dict[str, tuple[int, int]]:
-    """What the style tree learns from a page: for each path with main text,
-    a hash of the layout below it and one of the text. Plain paragraphs and
-    headings of an article aren't judged, nor is what contains an article."""
+def branches(page: Page, host: str) -> list[tuple[int, int, int, int]]:
+    """What the style tree learns from a page: each element with main text, its
+    two nodes and a hash of its layout and text. What contains an article isn't
+    judged."""
     texts: dict[int, list[str]] = {}
-    inside = {page.elements[e].article for e, _, _ in page.main_texts()} - {""}
-    for element, _, text in page.main_texts():
+    found = page.main_texts()
+    inside = any(page.elements[e].article for e, _, _ in found)
+    for element, _, text in found:
         for at in page.elements[element].above[1:]:
             e = page.elements[at]
-            if e.named and e.tag not in ("html", "body", "article", "main") and (e.article or not inside):
+            if e.judged and (e.article or not inside):
                 texts.setdefault(at, []).append(text)
     layouts: dict[int, list[str]] = {at: [] for at in texts}
-    for e in page.elements[1:]:
-        if e.above[-2] in layouts:
-            layouts[e.above[-2]].append(e.tag)
-    seen: dict[str, tuple[str, str]] = {}
-    for at, parts in texts.items():
-        path = page.elements[at].path
-        before = seen.get(path, ("", ""))
-        seen[path] = (f"{before[0]}|{' '.join(layouts[at])}", f"{before[1]}\n{' '.join(''.join(parts).split())}")
-    return {path: (_hash(layout), _hash(text)) for path, (layout, text) in seen.items()}
+    nodes = [(_hash(host),) * 2]
+    for at, e in enumerate(page.elements[1:], 1):
+        parent = e.above[-2]
+        if parent in layouts:
+            layouts[parent].append(e.tag)
+        first, last = nodes[parent]
+        from_last = e.position - page.siblings[parent, e.kind]
+        nodes.append((_node(first, e.kind, e.position), _node(last, e.kind, from_last)))
+    seen = ((at, " ".join("".join(parts).split())) for at, parts in texts.items())
+    return [(at, *nodes[at], _hash(f"{' '.join(layouts[at])}\n{text}")) for at, text in seen if text]
+
+
+@lru_cache(1 << 16)
+def _node(parent: int, kind: str, position: int) -> int:
+    return _hash(f"{parent}/{kind}/{position}")
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def main_text(page: Page, removed: set[str] = frozenset()) -> str:
-    """The article's blocks, one per line, without the ``removed`` paths. If
+def main_text(page: Page, removed: set[int] = frozenset()) -> str:
+    """The article's blocks, one per line, without the ``removed`` elements. If
     nothing would be left, they stay."""
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.main_texts():
-        if not removed or not any(page.elements[at].path in removed for at in page.elements[element].above):
+        if not removed or removed.isdisjoint(page.elements[element].above):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     found = "\n".join(line for line in lines if line)
     return found if found or not removed else main_text(page)
 
 
-def _importance(nodes: DataFrame) -> DataFrame:
-    """(host, path, importance) from one row per page and path.
+def _frame(seen: DataFrame) -> DataFrame:
+    """(node, content) of what repeats at nodes of low importance, from one row
+    per page and node.
 
-    A node's layouts and its texts each have an entropy, from 0 (all alike) to
-    1 (all different). A node matters if either varies.
+    Importance is the entropy of a node's contents, from 0 (all alike) to 1 (all
+    different). Contents seen on one page only are no part of the frame.
     """
-    seen = nodes.select(
-        "host",
-        "path",
-        F.explode(
-            F.array(
-                F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("value")),
-                F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")),
-            )
-        ).alias("x"),
-    )
-    counts = seen.groupBy("host", "path", "x.kind", "x.value").agg(F.count("*").alias("n"))
+    counts = materialize(seen.groupBy("node", "content").agg(F.count("*").alias("n")), "style-counts")
     n = F.sum("n")
     entropy = (F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(n)
-    by_kind = counts.groupBy("host", "path", "kind").agg(n.alias("pages"), F.when(n > 1, entropy).otherwise(1.0).alias("h"))
-    return by_kind.groupBy("host", "path").agg(
-        F.max("pages").alias("pages"), (1 - F.product(1 - F.col("h"))).alias("importance")
-    )
+    low = counts.groupBy("node").agg(n.alias("pages"), F.when(n > 1, entropy).otherwise(1.0).alias("importance"))
+    low = low.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
+    return counts.where("n > 1").join(low.select("node"), "node").select("node", "content")
 
 
 def host_of(url: Column) -> Column:
@@ -224,28 +234,34 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     ).withColumn("host", host_of(F.col("url")))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["key", "host", "page", "path", "layout", "text"]
+        names = ["key", "page", "element", "first", "last", "content"]
         for batch in batches:
             found = []
             for key, host, html in zip(batch["key"], batch["host"], batch["html"], strict=True):
                 page = Page(html)
-                content = _hash(main_text(page))
-                found += [(key, host, content, path, *hashes) for path, hashes in branches(page).items()]
+                if nodes := branches(page, host):
+                    found.append((key, _hash(f"{host}\n{main_text(page)}"), *map(list, zip(*nodes, strict=True))))
             yield pd.DataFrame(found, columns=names)
 
-    schema = "key long, host string, page long, path string, layout long, text long"
-    nodes = rows.where("host is not null").select("key", "host", "html").mapInPandas(learn, schema)
-    nodes = materialize(nodes, "style-nodes")
-    low = (
-        _importance(nodes.dropDuplicates(["host", "page", "path"]))
-        .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
-        .select("host", "path")
-    )
+    def by_node(learnt: DataFrame) -> DataFrame:
+        each = learnt.select("key", F.explode(F.arrays_zip("element", "first", "last", "content")).alias("x"))
+        return each.select("key", "x.element", "x.content", F.explode(F.array("x.first", "x.last")).alias("node"))
+
+    schema = "key long, page long, element array<int>, first array<long>, last array<long>, content array<long>"
+    learnt = rows.where("host is not null").select("key", "host", "html").mapInPandas(learn, schema)
+    learnt = materialize(learnt, "style-nodes")
+    frame = materialize(_frame(by_node(learnt.dropDuplicates(["page"]))), "style-frame")
+    in_frame = bit_filter(frame.select("node"), "node")
     removed = materialize(
-        nodes.join(low, ["host", "path"]).groupBy("key").agg(F.collect_set("path").alias("removed")), "style-removed"
+        by_node(learnt)
+        .where(in_frame(F.col("node")))
+        .join(frame, ["node", "content"])
+        .groupBy("key")
+        .agg(F.collect_set("element").alias("removed")),
+        "style-removed",
     )
     is_cut = bit_filter(removed.select("key"), "key")
-    whole = rows.where(~is_cut(F.col("key"))).withColumn("removed", F.expr("cast(null as array<string>)"))
+    whole = rows.where(~is_cut(F.col("key"))).withColumn("removed", F.expr("cast(null as array<int>)"))
     cut = rows.where(is_cut(F.col("key"))).join(removed, "key", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -277,6 +277,22 @@ def test_pages_keep_their_article(spark):
     assert [got[i] for i in range(8)] == [f"text {i}" for i in range(8)]
 
 
+def test_unnamed_frame_is_removed(spark):
+    # Made-up pages without a class, an id or a role; articles differ in length.
+    def page(i):
+        body = "".join(f"<p>text {i} {k}</p>" for k in range(i % 4 + 1))
+        menu = "<table><tr><td>Home</td><td>About us</td></tr></table><ul><li>News</li><li>Shop</li></ul>"
+        return f"<html><body><div>{menu}</div><div>{body}<p>Share this</p></div><div>Imprint</div></body></html>"
+
+    rows = [(i, "http://plain.example/x", page(i)) for i in range(12)]
+    rows += [(12, "http://plain.example/y", "<div>Another start</div><div><p>b</p><p>c</p></div><div>Another end</div>")]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in pages.extract_pages(df).collect()}
+    for i in range(12):
+        assert got[i] == "\n".join(f"text {i} {k}" for k in range(i % 4 + 1))
+    assert got[12] == "Another start\nb\nc\nAnother end"
+
+
 def _fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
