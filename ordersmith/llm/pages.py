@@ -12,7 +12,10 @@ a site's frame stands both before and after articles of any length; so each
 element belongs to two nodes.
 
 Menus, footers, adverts and the like that change from page to page can't be
-told that way, but their markup names them; those go first.
+told that way, but their markup names them; those go first. Names can mislead:
+a layout "with sidebar" holds the article too. So no element is dropped that
+holds the article or most of the text, and inside an article names don't count;
+there the style tree alone decides.
 """
 
 from __future__ import annotations
@@ -38,9 +41,10 @@ MIN_IMPORTANCE = 0.2
 
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "dialog menu audio video".split()
+    "head script style noscript template select textarea iframe object svg canvas audio video".split()
 )
+#: Elements that are no part of the article unless they are around it.
+FRAME_TAGS = frozenset("nav footer aside button dialog menu".split())
 #: Words in a class, id or role that mark a branch as no part of the article.
 DROPPED_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie "
@@ -68,6 +72,8 @@ CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+#: How surely markup says that an element is no part of the article.
+PERHAPS, SURELY = 1, 2
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _NUMBER = re.compile(r"[0-9]+")
 
@@ -77,7 +83,8 @@ class Element(NamedTuple):
     kind: str  # its tag, class, id and role, without numbers
     position: int  # among siblings of the same kind
     judged: bool  # it is a block, or has a class, an id or a role
-    dropped: bool
+    dropped: bool  # it never holds article text, or lies in such an element
+    mark: int  # PERHAPS or SURELY no part of the article, or 0
     article: str  # the kind of main element that it lies in, or ""
     above: tuple[int, ...]  # the elements around it, itself included
 
@@ -87,12 +94,14 @@ class Page(HTMLParser):
 
     def __init__(self, html: str | None) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", "", 0, False, False, "", (0,))]
+        self.elements = [Element("", "", 0, False, False, 0, "", (0,))]
+        self.articles: dict[int, bool] = {}  # whether their names speak for them
         self.siblings: Counter[tuple[int, str]] = Counter()
         self.open, self.block = [0], 0
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html or "")
         self.close()
+        self._drop_marked()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -108,22 +117,23 @@ class Page(HTMLParser):
         label = " ".join(filter(None, (values.get("class"), values.get("id"), values.get("role"))))
         names = {n.lower() for n in _NAME.findall(label)}
         article = around.article
+        at, misnamed = len(self.elements), not names.isdisjoint(DROPPED_NAMES)
         if tag in ("article", "main") or "main" == values.get("role"):
+            self.articles[at] = not misnamed
             article = "article" if "article" in (tag, article) else "main"
         hidden = "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
-        dropped = (
-            around.dropped
-            or hidden
-            or tag in DROPPED_TAGS
-            or (not names.isdisjoint(DROPPED_NAMES) and tag not in ("html", "body"))
-            or (not article and (tag == "header" or not names.isdisjoint(HEADER_NAMES)) and tag != "body")
-        )
-        at = len(self.elements)
+        # An article inside another is a comment or a teaser if it is named so.
+        by_name = misnamed and (around.article != "article" or tag == "article")
+        header = not article and (tag == "header" or not names.isdisjoint(HEADER_NAMES))
+        mark = SURELY if hidden or tag in FRAME_TAGS else PERHAPS if by_name or header or tag == "form" else 0
+        if tag in ("html", "body"):
+            mark = 0
+        dropped = around.dropped or tag in DROPPED_TAGS
         kind = f"{tag}.{_NUMBER.sub('0', label)}" if label else tag
         position = self.siblings[self.open[-1], kind]
         self.siblings[self.open[-1], kind] += 1
         judged = tag not in ("html", "body") and (bool(label) or tag in BLOCK_TAGS)
-        self.elements.append(Element(tag, kind, position, judged, dropped, article, (*around.above, at)))
+        self.elements.append(Element(tag, kind, position, judged, dropped, mark, article, (*around.above, at)))
         self.open.append(at)
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,6 +155,32 @@ class Page(HTMLParser):
         if not self.elements[element].dropped:
             self.texts.append((element, self.block, data))
 
+    def _drop_marked(self) -> None:
+        """Remove the texts of marked elements, but not of those around the
+        article, nor of doubtful ones with most of its text. Links don't count as
+        text, else a long menu would outweigh a short article."""
+        size, unmarked = [0] * len(self.elements), [0] * len(self.elements)
+        for element, _, text in self.texts:
+            above, n = self.elements[element].above, len(text.strip())
+            if not n or any(self.elements[at].tag == "a" for at in above):
+                continue
+            clear = True  # of marks between the text and the element
+            for at in reversed(above):
+                size[at] += n
+                if clear:
+                    unmarked[at] += n
+                    clear = not self.elements[at].mark
+        main = 0
+        if self.articles and 2 * unmarked[0] <= size[0]:
+            main = max(self.articles, key=lambda at: (self.articles[at], unmarked[at]))
+        around = self.elements[main].above
+        gone = set()
+        for at, e in enumerate(self.elements):
+            if e.mark and at not in around:
+                if e.mark == SURELY or main not in e.above or 2 * size[at] <= size[main]:
+                    gone.add(at)
+        self.texts = [t for t in self.texts if gone.isdisjoint(self.elements[t[0]].above)]
+
     def main_texts(self) -> list[tuple[int, int, str]]:
         """The texts in articles; without any, in main elements, or else all."""
         for kind in ("article", "main"):

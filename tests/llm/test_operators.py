@@ -277,6 +277,27 @@ def test_pages_keep_their_article(spark):
     assert [got[i] for i in range(8)] == [f"text {i}" for i in range(8)]
 
 
+# Made-up markup whose names mislead, and the text that is to be found.
+MISLEADING = [
+    ("<div class='layout has-sidebar'><article><p>one</p></article><div class='sidebar'>side</div></div>", "one"),
+    ("<form action='/x'><nav>menu</nav><div><p>the whole page</p></div><div class='ad'>buy</div></form>", "the whole page"),
+    ("<form><header>Site</header><main><p>one</p></main><footer>foot</footer></form>", "one"),
+    ("<article><p>one</p><h2 id='cookies'>two</h2><section id='related-work'>three</section></article>", "one\ntwo\nthree"),
+    ("<div class='page with-menu'><p>a long story</p><div class='menu'><a>x</a></div></div>", "a long story"),
+    # Names that don't mislead.
+    ("<article><p>one</p></article><div class='comments'><article class='comment'>a longer one</article></div>", "one"),
+    ("<main><p>a long story</p><div class='related'><article>next</article></div></main>", "a long story"),
+    ("<div><p>a long story</p></div><div class='related'><article>next</article></div>", "a long story"),
+    ("<p>one</p><footer>a long legal notice</footer>", "one"),
+    ("<p>one</p><div class='menu'><a>a long list of links</a></div>", "one"),
+]
+
+
+@pytest.mark.parametrize(("html", "text"), MISLEADING)
+def test_names_do_not_take_the_article(html, text):
+    assert pages.main_text(pages.Page(f"<html><body>{html}</body></html>")) == text
+
+
 def test_unnamed_frame_is_removed(spark):
     # Made-up pages without a class, an id or a role; articles differ in length.
     def page(i):
