@@ -29,6 +29,10 @@ FORMS = (
 #: starting again inside a word.
 TOKENS = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: A token may be a name and a key, as in ``auth=...`` or ``key-...``; what lies
+#: between separators is measured too.
+SEPARATOR = r"[+/_=-]"
+PARTS = r"[A-Za-z0-9]{20,}"
 
 
 @dataclass(frozen=True)
@@ -166,27 +170,55 @@ def peak_entropy(token: Column, window: int = WINDOW) -> Column:
 
 
 def _is_random(token: Column) -> Column:
-    """Whether a token is random for its character class and not allowed."""
+    """Whether a token is random for its character class."""
     limit = F.lit(None).cast("double")
     for c in reversed(CLASSES):
         limit = F.when(token.rlike(c.pattern), F.lit(c.min_bits)).otherwise(limit)
+    return bind(limit, lambda bits: F.when(bits.isNull(), False).otherwise(peak_entropy(token) >= bits))
+
+
+def _is_allowed(token: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
-    return bind(limit, lambda bits: F.when(bits.isNull() | allowed, False).otherwise(peak_entropy(token) >= bits))
+    return allowed
+
+
+def _with_parts(token: Column) -> Column:
+    """The span of a token, then those of its parts if it has separators."""
+
+    def moved(part: Column) -> Column:
+        return F.struct(
+            (token["start"] + part["start"]).alias("start"),
+            part["rank"].alias("rank"),
+            (token["start"] + part["end"]).alias("end"),
+            part["kind"].alias("kind"),
+            part["value"].alias("value"),
+        )
+
+    parts = F.transform(_spans(token["value"], "entropy", PARTS, 0, WINDOW), moved)
+    return F.when(token["value"].rlike(SEPARATOR), F.concat(F.array(token), parts)).otherwise(F.array(token))
 
 
 def secret_spans(text: Column) -> Column:
     """All secrets of a text: array of (start, rank, end, kind, value) by
-    start, then kind. Spans of known forms are all there; random tokens are
-    added where no known form overlaps them, as kind ``entropy``."""
+    start, then kind. Spans of known forms are all there; random tokens, or
+    else their random parts, are added where no known form overlaps them, as
+    kind ``entropy``."""
 
     def add_random(known: Column) -> Column:
         def is_new(span: Column) -> Column:
             clash = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
             return ~clash & _is_random(span["value"])
 
-        return F.array_sort(F.concat(known, F.filter(_spans(text, "entropy", TOKENS, 0, WINDOW), is_new)))
+        def random_spans(token: Column) -> Column:
+            return bind(
+                F.filter(_with_parts(token), is_new),
+                lambda found: F.when(F.get(found, F.lit(0))["value"] == token["value"], F.slice(found, 1, 1)).otherwise(found),
+            )
+
+        tokens = F.filter(_spans(text, "entropy", TOKENS, 0, WINDOW), lambda token: ~_is_allowed(token["value"]))
+        return F.array_sort(F.concat(known, F.flatten(F.transform(tokens, random_spans))))
 
     return bind(F.concat(*[_spans(text, *form) for form in FORMS]), add_random)
 

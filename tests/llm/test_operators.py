@@ -114,6 +114,21 @@ def test_secret_spans(spark):
     assert masked[2] == "see [REDACTED] here" and masked[1] == texts[1] and masked[4] is None
 
 
+def test_keys_are_found_behind_a_name(spark):
+    # Invented keys.
+    key = "k3v9x0q7m2z8t5w1r6p4j8h3n7b2y5g9"
+    texts = [key, f"auth={key}", f"é pwd={key} x", f"key-{key}/v1"]
+    texts += [t.upper() for t in texts]
+    texts += [f"{key}={key.upper()}", f"{'0a' * 10}={key}", "some-very-long-name_of-a/path/2024/with=words", f"your-{key}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r.t for r in df.orderBy("i").select(secrets.redact(F.col("text")).alias("t")).collect()]
+    mask = "[REDACTED]"
+    assert got[:4] == [mask, f"auth={mask}", f"é pwd={mask} x", f"key-{mask}/v1"]
+    assert got[4:8] == [mask, f"AUTH={mask}", f"É PWD={mask} X", f"KEY-{mask}/V1"]
+    assert key not in got[8] and key.upper() not in got[8]
+    assert got[9] == f"{mask}={mask}" and got[10:] == texts[10:]
+
+
 def test_peak_entropy_matches_brute_force(spark):
     random.seed(4)
     words = ["".join(random.choice("abcdef0123") for _ in range(n)) for n in (5, 20, 21, 60)]
