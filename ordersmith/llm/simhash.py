@@ -163,19 +163,21 @@ def _midpoint_links(prints: DataFrame, distance: int) -> DataFrame:
     bits from either; and any two with a common midpoint are that close. Each
     is listed under all numbers half the distance away and tied to the least
     fingerprint there, so the work grows with the number of fingerprints, not
-    with its square.
+    with its square. An odd distance has unequal halves: those within the longer
+    one are tied to the least within the shorter one.
     """
+    shorter = distance // 2
     flips = [1 << i for i in range(64)]
-    near = [0, *flips, *(flips[i] | flips[j] for i in range(64) for j in range(i))]
+    rings = [[0], flips, [flips[i] | flips[j] for i in range(64) for j in range(i)]]
+    near = [m for ring in rings[: distance - shorter + 1] for m in ring]
     masks = F.from_json(F.lit(str([m - (1 << 64) if m >> 63 else m for m in near])), "array<bigint>")
     spread = prints.select(
         F.explode(F.transform(masks, lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("middle"), "fingerprint"
     )
-    if distance != 4:
-        raise ValueError("entries this large can only be linked at a distance of four bits")
-    least = spread.groupBy("middle").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n"))
+    is_close = F.bit_count(F.col("middle").bitwiseXOR(F.col("fingerprint"))) <= shorter
+    least = spread.groupBy("middle").agg(F.min(F.when(is_close, F.col("fingerprint"))).alias("b"), F.count("*").alias("n"))
     return (
-        spread.join(least.where("n > 1").select("middle", "b"), "middle")
+        spread.join(least.where("n > 1 and b is not null").select("middle", "b"), "middle")
         .select(F.col("fingerprint").alias("a"), "b")
         .where("a <> b")
         .distinct()

@@ -376,3 +376,31 @@ def test_links_connect_all_close_fingerprints(spark, large):
                 x, y = top(a), top(b)
                 parent[max(x, y)] = min(x, y)
     assert all(roots.get(p, p) == top(p) for p in values)
+
+
+@pytest.mark.parametrize("distance", range(5))
+def test_large_entries_are_linked_at_every_distance(spark, distance):
+    random.seed(11)
+    prints = {0}
+    for _ in range(150):
+        x = random.choice(sorted(prints))
+        for bit in random.sample(range(64), random.randint(1, 5)):
+            x ^= 1 << bit
+        prints.add(x)
+    values = [p - (1 << 64) if p >> 63 else p for p in prints]
+    links = simhash._midpoint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance).collect()
+
+    def groups(pairs):
+        group = {v: {v} for v in values}
+        for a, b in pairs:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for v in group[b]:
+                    group[v] = group[a]
+        return {frozenset(g) for g in group.values()}
+
+    def apart(a, b):
+        return ((a ^ b) % (1 << 64)).bit_count()
+
+    assert all(apart(a, b) <= distance for a, b in links)
+    assert groups(links) == groups((a, b) for a in values for b in values if apart(a, b) <= distance)
