@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ordersmith.llm import (
     decontaminate,
     host_quality,
+    infill,
     language_model,
+    languages,
     packing,
     pages,
     records,
@@ -108,3 +110,24 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with
+    digests of the new text and of the one restored from it."""
+    made = infill.fill_in_middle(documents(spark, folder))
+    output = F.col("output")
+    return made.select(
+        *[c for c in made.columns if c != "output"],
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restore(output, F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document. A quarter of the documents, chosen by
+    their id, is held out: the model doesn't learn from it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = documents(spark, folder)
+    found = languages.identify_languages(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
