@@ -1,105 +1,79 @@
 """Incremental maintenance of stored tables on plain Parquet.
 
-A table is a folder of month partitions and a small list of which of them are
-current. A keyed upsert rewrites only the months that hold a changed key, into
-new files, and then appends the new list in a single file: readers see the old
-table or the new one, never a mixture, and a run that stops midway changes
-nothing. Upserts are idempotent: applying the same batch again gives the same
-rows.
+A table is a catalog view over folders of Parquet files, one per month. A keyed
+upsert rewrites only the months that hold a changed key, into new files, and
+then replaces the view: readers see the old table or the new one, never a
+mixture, and a run that stops midway changes nothing. Upserts are idempotent:
+applying the same batch again gives the same rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.relational import newer_than
-from ..session import materialize, shared_dir
+from ..session import materialize, path_exists, shared_dir
+from ..sources.catalog import folders_of, properties_of, view_files, view_name
 from .marts import order_facts
 from .staging import type_orders
 
 MONTH = "order_month"
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-#: One line per month of a version; an empty table has one without a folder.
-VERSION_SCHEMA = "version long, month string, folder string, latest date, schema string"
+#: The last load day that a replay has applied, kept with its table.
+LAST_DAY = "last_day"
 
 
 def with_month(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.col(date_col), "yyyy-MM"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def is_stored(spark: SparkSession, path: str) -> bool:
+    return spark.catalog.tableExists(view_name(path))
 
 
-def current_months(spark: SparkSession, path: str) -> list | None:
-    """The current version's lines, one per month; None without a table."""
-    if not path_exists(spark, f"{path}/versions"):
-        return None
-    lines = spark.read.schema(VERSION_SCHEMA).json(f"{path}/versions")
-    last = lines.agg(F.max("version")).first()[0]
-    return None if last is None else lines.where(F.col("version") == last).collect()
-
-
-def _store(df: DataFrame, path: str, date_col: str, spread: str) -> list[tuple]:
-    """Write ``df`` to new month folders and return their lines.
+def _store(df: DataFrame, path: str, date_col: str, spread: str) -> list[str]:
+    """Write ``df`` to new month folders and return them.
 
     Rows are range-partitioned on (month, ``spread``) first, so each task
     writes one or two month folders (few files per month rather than one per
     task and month) while a busy month is still split over many tasks."""
     folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
     with_month(df, date_col).repartitionByRange(MONTH, spread).write.partitionBy(MONTH).parquet(folder)
-    if not any(f"/{MONTH}=" in name for name in df.sparkSession.read.schema(df.schema).parquet(folder).inputFiles()):
-        return []
-    stored = df.sparkSession.read.parquet(folder)
-    months = stored.groupBy(F.col(MONTH).cast("string").alias("m")).agg(F.max(date_col).alias("latest")).collect()
-    return [(r["m"], f"{folder}/{MONTH}={r['m'] or NO_MONTH}", r["latest"]) for r in months]
-
-
-def _publish(spark: SparkSession, path: str, months: list[tuple], schema: StructType) -> None:
-    """Make ``months`` the table's current content, by appending one file."""
-    before = current_months(spark, path)
-    version = before[0]["version"] + 1 if before else 1
-    lines = [(version, *m, schema.json()) for m in months or [(None, None, None)]]
-    spark.createDataFrame(lines, VERSION_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/versions")
+    return [f for f in folders_of(df.sparkSession.read.schema(df.schema).parquet(folder)) if f"/{MONTH}=" in f]
 
 
-def _read(spark: SparkSession, lines: list) -> DataFrame:
-    schema = StructType.fromJson(json.loads(lines[0]["schema"]))
-    folders = [r["folder"] for r in lines if r["folder"]]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def _publish(spark: SparkSession, path: str, folders: list[str], schema: StructType, notes: dict | None = None) -> None:
+    """Make ``folders`` the table's current content, with ``notes`` on it."""
+    view_files(spark, view_name(path), folders, schema, notes)
 
 
-def write_full(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
+def write_full(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id", notes: dict | None = None) -> None:
     """Store ``df`` as the table at ``path``, replacing what it held."""
-    _publish(df.sparkSession, path, _store(df, path, date_col, spread), df.schema)
+    _publish(df.sparkSession, path, _store(df, path, date_col, spread), df.schema, notes)
 
 
 def append_rows(df: DataFrame, path: str, date_col: str = "order_date", spread: str = "order_id") -> None:
     """Add ``df`` to the table at ``path`` in one write."""
-    spark = df.sparkSession
-    lines = current_months(spark, path)
-    kept = [(r["month"], r["folder"], r["latest"]) for r in lines if r["folder"]]
-    df = df.select(*_read(spark, lines).columns)
-    _publish(spark, path, kept + _store(df, path, date_col, spread), _read(spark, lines).schema)
+    stored = read_stored(df.sparkSession, path)
+    new = _store(df.select(*stored.columns), path, date_col, spread)
+    _publish(df.sparkSession, path, folders_of(stored) + new, stored.schema)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The table's current rows; later changes don't reach this read."""
-    return _read(spark, current_months(spark, path))
+    return spark.table(view_name(path))
 
 
-def stored_max(spark: SparkSession, path: str):
-    """Largest stored date (None for an empty or missing table), as listed
-    with the months; no data file is read."""
-    return max((r["latest"] for r in current_months(spark, path) or [] if r["latest"]), default=None)
+def stored_max(spark: SparkSession, path: str, date_col: str = "order_date"):
+    """Largest stored date (None for an empty or missing table)."""
+    return read_stored(spark, path).agg(F.max(date_col)).first()[0] if is_stored(spark, path) else None
 
 
 def upsert_partitions(
@@ -108,28 +82,31 @@ def upsert_partitions(
     delta: DataFrame,
     keys: Sequence[str],
     date_col: str = "order_date",
+    notes: dict | None = None,
 ) -> None:
     """Replace stored rows whose key is in ``delta`` and insert the rest,
     rewriting only the month partitions that hold a changed key (old or new
     month of that key). A month left without rows is dropped from the table."""
-    lines = current_months(spark, path)
-    if lines is None:
-        write_full(delta, path, date_col)
+    if not is_stored(spark, path):
+        write_full(delta, path, date_col, notes=notes)
         return
+    stored = read_stored(spark, path)
+    folders = folders_of(stored)
     # Stored once: it is read for its keys, its months and its rows.
     delta = materialize(delta, "upsert-batch")
     if delta.isEmpty():
+        _publish(spark, path, folders, stored.schema, notes)
         return
-    stored = _read(spark, lines)
     changed = delta.select(*keys).distinct()
     held = with_month(stored, date_col).select(*keys, MONTH).join(changed, list(keys), "left_semi").select(MONTH)
-    months = {r[0] for r in held.union(with_month(delta, date_col).select(MONTH)).distinct().collect()}
-    untouched = [(r["month"], r["folder"], r["latest"]) for r in lines if r["folder"] and r["month"] not in months]
-    rewritten = [r for r in lines if r["folder"] and r["month"] in months]
+    months = {r[0] or NO_MONTH for r in held.union(with_month(delta, date_col).select(MONTH)).distinct().collect()}
+    rewritten = [f for f in folders if f.rsplit("=", 1)[1] in months]
     rows = delta.select(*stored.columns)
     if rewritten:
-        rows = _read(spark, rewritten).join(changed, list(keys), "left_anti").select(*stored.columns).unionByName(rows)
-    _publish(spark, path, untouched + _store(rows, path, date_col, keys[0]), stored.schema)
+        old = spark.read.schema(stored.schema).parquet(*rewritten)
+        rows = old.join(changed, list(keys), "left_anti").select(*stored.columns).unionByName(rows)
+    kept = [f for f in folders if f not in rewritten]
+    _publish(spark, path, kept + _store(rows, path, date_col, keys[0]), stored.schema, notes)
 
 
 def refresh_facts(
@@ -143,12 +120,11 @@ def refresh_facts(
     full; later runs upsert by ``key`` only the rows dated strictly after
     the stored maximum date. Late orders, more orders on the stored maximum
     day and status changes of stored orders are therefore not applied."""
-    lines = current_months(spark, path)
-    if lines is None or not any(r["folder"] for r in lines):
+    if not is_stored(spark, path) or read_stored(spark, path).isEmpty():
         # Nothing stored yet, by no run or by one that had no rows.
         write_full(facts, path, date_col)
         return
-    upsert_partitions(spark, path, newer_than(facts, stored_max(spark, path), date_col), [key], date_col)
+    upsert_partitions(spark, path, newer_than(facts, stored_max(spark, path, date_col), date_col), [key], date_col)
 
 
 def _order_versions(
@@ -236,16 +212,14 @@ def replay_daily_loads_stored(
     """Replay the load history into the stored fact at ``path``, a chunk
     of ``chunk_days`` load days at a time, with the same result as one
     refresh per day. After each chunk the fact is stored (month partitions
-    upserted) and the last completed load day is recorded next to it, so a
-    run that stops resumes after the last completed chunk; re-running a
-    chunk applies nothing new. ``chunk_days=None`` takes all remaining days
+    upserted) together with the last completed load day, so a run that stops
+    resumes after the last completed chunk. ``chunk_days=None`` takes all remaining days
     as one chunk (fastest; resumable only between runs). ``max_chunks``
     stops after that many chunks.
     """
-    progress = f"{path}_progress"
     done = None
-    if path_exists(spark, progress):
-        done = spark.read.parquet(progress).agg(F.max("last_day")).first()[0]
+    if is_stored(spark, path):
+        done = date.fromisoformat(properties_of(spark, view_name(path))[LAST_DAY])
     days = [
         r[0]
         for r in bronze.select(F.to_date(F.col(loaded_at)).alias("d")).distinct().orderBy("d").collect()
@@ -258,14 +232,10 @@ def replay_daily_loads_stored(
             return
         upto = chunk[-1]
         present = _order_versions(bronze, loaded_at, upto=upto, since=done)
-        fresh = current_months(spark, path) is None
+        fresh = not is_stored(spark, path)
         prior = None if fresh else stored_max(spark, path)
         facts = order_facts(_last_applied(present, prior, fresh), customers, products)
-        if fresh:
-            write_full(facts, path)
-        else:
-            upsert_partitions(spark, path, facts, ["order_id"])
-        spark.createDataFrame([(upto,)], "last_day date").write.mode("append").parquet(progress)
+        upsert_partitions(spark, path, facts, ["order_id"], notes={LAST_DAY: upto.isoformat()})
         done = upto
 
 

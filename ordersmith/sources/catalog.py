@@ -3,6 +3,9 @@ checks before an append."""
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +54,45 @@ def publish_view(spark: SparkSession, sql: str, view: str, schema: str) -> str:
     return name
 
 
+#: The schema of the views that :func:`view_name` names.
+STORED = "stored"
+
+
+def view_name(path: str) -> str:
+    """The catalog view of the table stored at ``path``, named after the last
+    two parts of the path."""
+    return f"`{STORED}`.`{re.sub(r'[^0-9A-Za-z]+', '_', '_'.join(path.rstrip('/').split('/')[-2:])).lower()}`"
+
+
+def folders_of(df: DataFrame) -> list[str]:
+    """The folders of the files that ``df`` reads."""
+    return sorted({name.rsplit("/", 1)[0] for name in df.inputFiles()})
+
+
+def view_files(
+    spark: SparkSession, view: str, folders: list[str], schema: StructType, properties: dict[str, str] | None = None
+) -> None:
+    """Let ``view`` show the Parquet files in ``folders``, replacing what it
+    showed. The catalog changes a view in one step, so readers see the old files
+    or the new ones. ``properties`` are kept with the view."""
+    ensure_schema(spark, view.split(".")[0].strip("`"))
+    columns = ", ".join(f"`{f.name}`" for f in schema)
+    if folders:
+        # One scan over all folders: what their paths have in common, then the rest.
+        common = os.path.commonprefix([f"{f}/" for f in folders]).rsplit("/", 2 if len(folders) == 1 else 1)[0]
+        rest = ",".join(f[len(common) + 1 :] for f in folders)
+        query = f"SELECT {columns} FROM parquet.`{common}/{{{rest}}}`"
+    else:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        query = f"SELECT {columns} FROM (SELECT {nulls}) WHERE false"
+    notes = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {f'TBLPROPERTIES ({notes})' if notes else ''} AS {query}")
+
+
+def properties_of(spark: SparkSession, view: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+
+
 def append_table(df: DataFrame, table: str) -> None:
     """Append ``df`` to an existing table in one parallel write; columns
     are matched by name. Append does not deduplicate."""
