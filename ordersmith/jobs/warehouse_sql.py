@@ -21,7 +21,7 @@ def _mean_money(col: str, precision: int) -> str:
     return _half_up(f"CAST(sum({col}) * 100 AS HUGEINT)", f"count({col})", 2, precision)
 
 
-def _initcap(col: str) -> str:
+def title_case(col: str) -> str:
     return (
         f"CASE WHEN {col} IS NOT NULL THEN array_to_string(list_transform("
         f"string_split(lower(trim({col})), ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ') END"
@@ -55,7 +55,7 @@ stg_customers AS (
          trim(first_name) || ' ' || trim(last_name) AS full_name,
          lower(trim(email)) AS email,
          CAST(strptime(signup_date, '%Y-%m-%d') AS DATE) AS signup_date,
-         {_initcap('country')} AS country
+         {title_case('country')} AS country
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY customer_id
@@ -65,7 +65,7 @@ stg_customers AS (
   ) WHERE rn = 1
 ),
 stg_products AS (
-  SELECT product_id, trim(product_name) AS product_name, {_initcap('category')} AS category,
+  SELECT product_id, trim(product_name) AS product_name, {title_case('category')} AS category,
          trim(brand) AS brand
   FROM raw_products
 ),

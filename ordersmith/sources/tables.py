@@ -16,6 +16,7 @@ RAW_PRODUCTS = "raw_products"
 RAW_SALES = "raw_sales"
 RETAIL_MESSAGES = "retail_messages"
 LEGACY_ORDERS = "legacy_orders"
+CUSTOMER_CHANGES = "customer_changes"
 
 
 def table_path(folder: str, name: str) -> str:

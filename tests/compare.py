@@ -17,6 +17,7 @@ TABLES = (
     "raw_sales",
     "retail_messages",
     "legacy_orders",
+    "customer_changes",
 )
 
 
