@@ -1,13 +1,14 @@
-"""Customer jobs: history, facts with the attributes of their time."""
+"""Customer jobs: history, facts with the attributes of their time, identity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import history
+from ..plans.identity import identity_groups
 from ..plans.warehouse import Warehouse
 from ..session import run_dir
-from ..sources.tables import CUSTOMER_CHANGES, read_table
+from ..sources.tables import CUSTOMER_CHANGES, RAW_CUSTOMERS, read_table
 
 
 def _stored_history(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
@@ -29,3 +30,11 @@ def facts_with_past_customers(spark: SparkSession, folder: str) -> DataFrame:
     the order date, joined from the stored history."""
     wh, versions = _stored_history(spark, folder)
     return history.facts_as_of(wh.fct_orders, versions)
+
+
+def customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that belong together through emails they have shared at any
+    time."""
+    contacts = read_table(spark, folder, RAW_CUSTOMERS).select("customer_id", "email")
+    changes = read_table(spark, folder, CUSTOMER_CHANGES).select("customer_id", "email")
+    return identity_groups(contacts.unionByName(changes))

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.columns import register_sql_functions
 from ..plans import incremental, staging
-from ..plans.marts import order_facts
+from ..plans.marts import order_facts, revenue_restatement
 from ..plans.warehouse import MODELS, Warehouse, check_report
 from ..session import materialize, run_dir, use_utc
 from ..sources import catalog
@@ -83,6 +83,19 @@ def upserted_orders(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_stored(spark, path)
 
 
+def restated_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How the later load restates each month's revenue: the stored orders before
+    and after its upsert. The earlier version stays readable as a view."""
+    use_utc(spark)
+    path = f"{run_dir(spark, 'restatement')}/stg_orders"
+    incremental.write_full(staging.stage_orders(read_table(spark, folder, RAW_ORDERS)), path)
+    earlier = incremental.keep_version(spark, path, "before_updates")
+    incremental.upsert_partitions(
+        spark, path, staging.stage_orders(read_table(spark, folder, ORDER_UPDATES)), ["order_id"]
+    )
+    return revenue_restatement(spark.table(earlier), incremental.read_stored(spark, path))
+
+
 def _both_loads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RAW_ORDERS).unionByName(read_table(spark, folder, ORDER_UPDATES))
 

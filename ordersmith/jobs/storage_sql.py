@@ -25,6 +25,22 @@ SELECT * FROM stg_orders WHERE order_id NOT IN (SELECT order_id FROM d_stg_order
 UNION ALL SELECT * FROM d_stg_orders"""
 )
 
+RESTATED_REVENUE_SQL = f"""
+WITH both_versions AS (
+  SELECT order_date, status, quantity * unit_price AS amount, false AS is_new
+  FROM ({WAREHOUSE_CTES} SELECT * FROM stg_orders)
+  UNION ALL
+  SELECT order_date, status, quantity * unit_price, true FROM ({UPSERTED_ORDERS_SQL})
+),
+months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         count(*) FILTER (NOT is_new) AS orders_before, count(*) FILTER (is_new) AS orders_after,
+         CAST(coalesce(sum(amount) FILTER (NOT is_new), 0) AS DECIMAL(35,2)) AS revenue_before,
+         CAST(coalesce(sum(amount) FILTER (is_new), 0) AS DECIMAL(35,2)) AS revenue_after
+  FROM both_versions WHERE status IN ('DELIVERED', 'SHIPPED') GROUP BY 1
+)
+SELECT *, CAST(revenue_after - revenue_before AS DECIMAL(36,2)) AS revenue_change FROM months"""
+
 INCREMENTAL_FACTS_SQL = (
     warehouse_ctes("raw_orders")
     + ", "

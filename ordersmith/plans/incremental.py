@@ -71,6 +71,15 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(view_name(path))
 
 
+def keep_version(spark: SparkSession, path: str, name: str) -> str:
+    """Keep the table's current rows readable after later changes, as a view of
+    their own, and return the view's name."""
+    stored = read_stored(spark, path)
+    view = view_name(f"{path}_{name}")
+    view_files(spark, view, folders_of(stored), stored.schema)
+    return view
+
+
 def stored_max(spark: SparkSession, path: str, date_col: str = "order_date"):
     """Largest stored date (None for an empty or missing table)."""
     return read_stored(spark, path).agg(F.max(date_col)).first()[0] if is_stored(spark, path) else None

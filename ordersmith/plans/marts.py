@@ -150,3 +150,26 @@ def delivered_value(facts: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sum("total_amount").cast(DecimalType(35, 2)).alias("delivered_value"))
     )
+
+
+def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Revenue orders and revenue per month in two versions of the orders table,
+    and the change. Orders without a date have a row of their own."""
+    amount = (F.col("quantity") * F.col("unit_price")).cast("decimal(25,2)")
+    month = F.trunc("order_date", "month").alias("month")
+
+    def version(orders: DataFrame, name: str) -> DataFrame:
+        sold = orders.where(F.col("status").isin(*REVENUE_STATUSES))
+        return sold.select(month, F.lit(name).alias("version"), amount.alias("amount"))
+
+    is_new = F.col("version") == "after"
+    totals = version(before, "before").union(version(after, "after")).groupBy("month").agg(
+        F.count_if(~is_new).alias("orders_before"),
+        F.count_if(is_new).alias("orders_after"),
+        *[
+            F.coalesce(F.sum(F.when(F.col("version") == v, F.col("amount"))), F.lit(0)).cast("decimal(35,2)").alias(f"revenue_{v}")
+            for v in ("before", "after")
+        ],
+    )
+    change = (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(36,2)")
+    return totals.withColumn("revenue_change", change)

@@ -74,7 +74,8 @@ def view_files(
 ) -> None:
     """Let ``view`` show the Parquet files in ``folders``, replacing what it
     showed. The catalog changes a view in one step, so readers see the old files
-    or the new ones. ``properties`` are kept with the view."""
+    or the new ones. ``folders`` are named as :func:`folders_of` names them;
+    ``properties`` are kept with the view."""
     ensure_schema(spark, view.split(".")[0].strip("`"))
     columns = ", ".join(f"`{f.name}`" for f in schema)
     if folders:
@@ -100,11 +101,9 @@ def append_table(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.mode("append").insertInto(table)
 
 
-def schema_diff(batch: StructType, target: StructType, spark: SparkSession) -> DataFrame:
-    """One row per column that differs between ``batch`` and ``target``:
-    ``column_name, batch_type, target_type, issue`` with issue
-    ``missing_in_batch``, ``extra_in_batch`` or ``type_mismatch``. Names are
-    compared exactly."""
+def differences(batch: StructType, target: StructType) -> list[tuple]:
+    """(column_name, batch_type, target_type, issue) for every column that
+    differs. Names are compared exactly."""
     b = {f.name: f.dataType.simpleString() for f in batch.fields}
     t = {f.name: f.dataType.simpleString() for f in target.fields}
     rows = []
@@ -113,11 +112,16 @@ def schema_diff(batch: StructType, target: StructType, spark: SparkSession) -> D
             rows.append((name, None, ttype, "missing_in_batch"))
         elif b[name] != ttype:
             rows.append((name, b[name], ttype, "type_mismatch"))
-    for name, btype in b.items():
-        if name not in t:
-            rows.append((name, btype, None, "extra_in_batch"))
+    rows += [(name, btype, None, "extra_in_batch") for name, btype in b.items() if name not in t]
+    return rows
+
+
+def schema_diff(batch: StructType, target: StructType, spark: SparkSession) -> DataFrame:
+    """One row per column that differs between ``batch`` and ``target``:
+    ``column_name, batch_type, target_type, issue`` with issue
+    ``missing_in_batch``, ``extra_in_batch`` or ``type_mismatch``."""
     return spark.createDataFrame(
-        rows, "column_name string, batch_type string, target_type string, issue string"
+        differences(batch, target), "column_name string, batch_type string, target_type string, issue string"
     )
 
 
