@@ -83,11 +83,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, capaci
     of equal length that the same task has made."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, encode, seen = TaskContext.get().partitionId(), encoder(tokenizer).encode, [0] * (capacity + 1)
+        task, encode, seen = TaskContext.get().partitionId(), encoder(tokenizer).encode_all, [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for key, value in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(value), np.uint32(END_ID)).astype("<u4")
+            for key, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     n = len(part)

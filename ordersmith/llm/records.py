@@ -86,13 +86,13 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "d
         store, path = fs.FileSystem.from_uri(f"{folder}/records")
         store.create_dir(path)
         name = f"{part:06d}-{uuid.uuid4().hex}.records"
-        encode, compressor, at, before = encoder(tokenizer).encode, zstandard.ZstdCompressor(1), 0, 0
+        encode, compressor, at, before = encoder(tokenizer).encode_all, zstandard.ZstdCompressor(1), 0, 0
         out = None
         for batch in batches:
             out = out or store.open_output_stream(f"{path}/{name}")
             rows = []
-            for key, value in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(value), np.uint32(END_ID))
+            for key, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+                ids = np.append(ids, np.uint32(END_ID))
                 record = frame(pack_ids(ids, compressor))
                 out.write(record)
                 rows.append((key, part, name, at, len(record), before, len(ids)))

@@ -2,30 +2,43 @@
 
 Tokenizers that split a text into words before merging characters never merge
 across a space between two words. So a text's ids are the ids of its pieces
-between single spaces, put together, and a piece that has been seen before
-needn't be encoded again.
+between single spaces, put together, and a piece that occurs many times needs to
+be encoded only once.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
-from collections import ChainMap
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a worker (about 120 MB); beyond that it starts afresh.
-REMEMBERED = 700_000
-#: A single space between two words, and white space next to another.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-_WIDE = re.compile(r"\s\s|^\s$|\s$")
-#: A word ends before ASCII punctuation, whatever follows (but for the
-#: apostrophe, which may belong to it).
-_WORD_END = re.compile(r"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
-
-_encoders: dict[str, PieceEncoder] = {}
+#: Characters of text encoded together, and words remembered by a worker (about
+#: 30 MB); beyond that it starts afresh.
+CHUNK, REMEMBERED = 6_000_000, 1_000_000
+
+#: Marks a cut; texts that hold it themselves are encoded whole.
+_CUT = "\x01"
+_BOTH = rf"\1{_CUT}\2"
+_SPACE = r"[\t-\r \x{85}\p{Z}]"
+_OTHER = r"[^\t-\r \x{85}\p{Z}]"
+#: White space next to other white space or at an end of the text.
+_WIDE = rf"{_SPACE}{_SPACE}|^{_SPACE}|{_SPACE}$"
+#: Words also end before ASCII punctuation (but for the apostrophe, which may
+#: belong to the word) and around a single line end.
+_MARKS = r"[!-&(-/:-@\[-`{-~]"
+_ENDS = [
+    (rf"([a-z])({_MARKS})", _BOTH),
+    (r"([a-z])(\n[A-Za-z])", _BOTH),
+    (rf"((?:{_MARKS}|\x01)\n)([A-Za-z])", _BOTH),
+]
+#: A space and letters that no tokenizer takes apart before it merges them.
+_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class PieceEncoder:
@@ -36,46 +49,80 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: array("I", e.ids).tobytes() for p, e in zip(pieces, found, strict=True)}
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of new pieces, of which the words themselves (without
-        the punctuation after them) are often known."""
-        parts = {p: _WORD_END.split(p) for p in pieces}
-        if new := {x for xs in parts.values() for x in xs}.difference(self.known):
-            self.known.update(self._encode(list(new)))
-        known = self.known
-        known.update([(p, b"".join([known[x] for x in xs])) for p, xs in parts.items() if len(xs) > 1])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew to remember words: their ids in a row, and each one's number."""
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Remember words with a space before each. They can be encoded as one text:
+        the tokenizer tells which word an id belongs to."""
+        found = self.tokenizer.encode("".join(words.to_pylist()), add_special_tokens=False)
+        ids, sizes = np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        if len(sizes) > len(words) or not sizes.all():  # a tokenizer that splits them further
+            ids, sizes = self._encode(words.to_pylist())
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+
+    def _chunk(self, texts: list[str]) -> list[np.ndarray]:
+        """Each different piece is encoded once; numpy puts the ids together."""
+        column = pa.array(texts, pa.large_string())
+        # Where white space comes in runs, only cut between two words.
+        wide = pc.match_substring_regex(column, _WIDE)
+        between = pc.replace_substring_regex(column.filter(wide), rf"({_OTHER}) ({_OTHER})", rf"\1{_CUT} \2")
+        cut = pc.replace_with_mask(pc.replace_substring(column, " ", f"{_CUT} "), wide, between)
+        for pattern, to in _ENDS:
+            cut = pc.replace_substring_regex(cut, pattern, to)
+        split = pc.split_pattern(cut, _CUT)
+        coded = split.values.dictionary_encode()
+        simple = pc.match_substring_regex(coded.dictionary, _WORD)
+        words = coded.dictionary.filter(simple)
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        self._learn(words.filter(pc.is_null(pc.index_in(words, self.words))))
+        ids, sizes = self._encode(coded.dictionary.filter(pc.invert(simple)).to_pylist())
+        # Remembered words come first, then the other pieces of these texts.
+        place, simple = np.empty(len(simple), np.int64), simple.to_numpy(zero_copy_only=False)
+        place[simple] = pc.index_in(words, self.words).to_numpy()
+        place[~simple] = len(self.words) + np.arange(len(sizes))
+        ids, sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        piece = place[coded.indices.to_numpy()]
+        n = sizes[piece]
+        done = np.cumsum(n)
+        places = np.repeat((np.cumsum(sizes) - sizes)[piece] - done + n, n)
+        places += np.arange(len(places))
+        offsets = split.offsets.to_numpy()
+        out = np.split(ids[places], done[offsets[1:-1] - 1])
+        return [self._encode([t])[0] if _CUT in t else x for t, x in zip(texts, out, strict=True)]
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of the whole text; none for null or empty."""
-        if not text:
-            return np.empty(0, np.uint32)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _CUT.split(text)
-        new, ids_of = set(pieces).difference(self.known), self.known.__getitem__
-        if new and any(map(_WIDE.search, new)):
-            # White space in a row: cut only between words. Pieces that hold it
-            # aren't remembered, since their ids depend on what follows.
-            pieces = _CUT.split(text)
-            wide = self._encode([p for p in set(pieces) if _WIDE.search(p)])
-            new = set(pieces).difference(self.known, wide)
-            ids_of = ChainMap(wide, self.known).__getitem__
-        if new:
-            self._learn(new)
-        return np.frombuffer(b"".join(map(ids_of, pieces)), np.uint32)
-
-
+        """The ids of one whole text."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of every whole text; none for null or empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > CHUNK:
+                yield from self._chunk(held)
+                held, size = [], 0
+        if held:
+            yield from self._chunk(held)
+
+
+@lru_cache(2)
 def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for ``path``; what it has learnt serves later tasks."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
+    """The worker's encoder for ``path``, loaded once."""
+    return PieceEncoder(path)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
