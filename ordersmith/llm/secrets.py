@@ -7,7 +7,10 @@ words, names or numbers. Both give spans, in code points, end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ WINDOW = 20
 #: A token may be a name and a key, as in ``auth=...`` or ``key-...``; what lies
 #: between separators is measured too.
 SEPARATOR = r"[+/_=-]"
-PARTS = r"[A-Za-z0-9]{20,}"
+PARTS = r"(?<![A-Za-z0-9])(?<!(?i:your)[_-])[A-Za-z0-9]{20,}"
 
 
 @dataclass(frozen=True)
@@ -52,16 +55,51 @@ CLASSES = (
     CharacterClass("letters_digits", r"^(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.7),
 )
 
-#: Random-looking strings that are no secrets: UUIDs, content digests named as
-#: such, placeholders, alphabets and counting rows.
-ALLOWED = (
+#: Random-looking tokens that are no secrets: UUIDs and content digests named as
+#: such.
+ALLOWED_TOKENS = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^(sha1|sha256|sha384|sha512|md5)[-=_]",
+    r"^(sha1|sha256|sha384|sha512|md5)[-=_][A-Za-z0-9+/]+={0,2}$",
+)
+#: Placeholders, alphabets and counting rows. They excuse the part of a token in
+#: which they stand, not a key in another part.
+ALLOWED_WORDS = (
     r"(?i)example|placeholder|changeme|your[_-]",
     r"(?i)abcdefgh|0123456789|1234567890",
 )
 
 
+#: Items that :func:`_running` takes together.
+_BLOCK = 256
+
+
+def _running(items: Column, start: Column, none: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` puts out for each item, as an array. ``step`` takes what the
+    item before has carried on (``start`` for the first) and the item, and gives
+    (carried, out). ``none`` is an empty array of the outs' type.
+
+    Items are taken in blocks, so that a long array isn't copied for each one."""
+
+    def add(state: Column, made: Column, out: Column) -> Column:
+        return F.struct(made["carried"].alias("carried"), F.concat(state["out"], F.array(out)).alias("out"))
+
+    def block(part: Column, carried: Column) -> Column:
+        first = F.struct(carried.alias("carried"), none.alias("out"))
+        return F.aggregate(part, first, lambda s, x: bind(step(s["carried"], x), lambda made: add(s, made, made["out"])))
+
+    def blocks(all_items: Column) -> Column:
+        first = F.struct(start.alias("carried"), F.slice(F.array(none), 2, 1).alias("out"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_items) - 1) / _BLOCK).cast("int"))
+
+        def more(state: Column, k: Column) -> Column:
+            part = F.slice(all_items, k * _BLOCK + 1, F.lit(_BLOCK))
+            return bind(block(part, state["carried"]), lambda made: add(state, made, made["out"]))
+
+        return F.flatten(F.aggregate(numbers, first, more)["out"])
+
+    return bind(items, lambda found: F.when(F.size(found) > 0, blocks(found)).otherwise(none))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost matches of ``pattern``, as (start, rank of kind, end, kind),
     without those whose group is shorter than ``least``.
@@ -74,35 +112,17 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
 
     def locate(matches: Column) -> Column:
-        return bind(
-            F.split(text, pattern, -1),
-            lambda gaps: F.aggregate(
-                F.zip_with(
-                    matches,
-                    F.slice(gaps, 1, F.size(matches)),
-                    lambda m, g: F.struct(m.alias("match"), g.alias("gap")),
-                ),
-                F.struct(F.lit(0).alias("at"), empty.alias("found")),
-                lambda state, x: bind(
-                    state["at"] + F.length(x["gap"]),
-                    lambda start: F.struct(
-                        (start + F.length(x["match"])).alias("at"),
-                        F.concat(
-                            state["found"],
-                            F.array(
-                                F.struct(
-                                    start.alias("start"),
-                                    F.lit(rank).alias("rank"),
-                                    (start + F.length(x["match"])).alias("end"),
-                                    F.lit(kind).alias("kind"),
-                                    x["match"].alias("value"),
-                                )
-                            ),
-                        ).alias("found"),
-                    ),
-                ),
-            )["found"],
-        )
+        def place(at: Column, x: Column) -> Column:
+            start = at + F.length(x["gap"])
+            end = start + F.length(x["match"])
+            span = F.struct(
+                start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("value")
+            )
+            return F.struct(end.alias("carried"), span.alias("out"))
+
+        # Splitting leaves one gap more than there are matches.
+        pairs = F.arrays_zip(matches.alias("match"), F.split(text, pattern, -1).alias("gap"))
+        return _running(F.slice(pairs, F.lit(1), F.size(matches)), F.lit(0), empty, place)
 
     def long_enough(span: Column) -> Column:
         value = F.regexp_extract(span["value"], pattern, group) if group else span["value"]
@@ -177,11 +197,8 @@ def _is_random(token: Column) -> Column:
     return bind(limit, lambda bits: F.when(bits.isNull(), False).otherwise(peak_entropy(token) >= bits))
 
 
-def _is_allowed(token: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | token.rlike(pattern)
-    return allowed
+def _has(value: Column, patterns: tuple[str, ...]) -> Column:
+    return reduce(or_, [value.rlike(pattern) for pattern in patterns])
 
 
 def _with_parts(token: Column) -> Column:
@@ -209,7 +226,7 @@ def secret_spans(text: Column) -> Column:
     def add_random(known: Column) -> Column:
         def is_new(span: Column) -> Column:
             clash = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-            return ~clash & _is_random(span["value"])
+            return ~_has(span["value"], ALLOWED_WORDS) & ~clash & _is_random(span["value"])
 
         def random_spans(token: Column) -> Column:
             return bind(
@@ -217,7 +234,7 @@ def secret_spans(text: Column) -> Column:
                 lambda found: F.when(F.get(found, F.lit(0))["value"] == token["value"], F.slice(found, 1, 1)).otherwise(found),
             )
 
-        tokens = F.filter(_spans(text, "entropy", TOKENS, 0, WINDOW), lambda token: ~_is_allowed(token["value"]))
+        tokens = F.filter(_spans(text, "entropy", TOKENS, 0, WINDOW), lambda token: ~_has(token["value"], ALLOWED_TOKENS))
         return F.array_sort(F.concat(known, F.flatten(F.transform(tokens, random_spans))))
 
     return bind(F.concat(*[_spans(text, *form) for form in FORMS]), add_random)
@@ -247,17 +264,15 @@ def redact(text: Column, mask: str = "[REDACTED]") -> Column:
     become one. A null text stays null, a text without secrets as it is."""
 
     def cut(spans: Column) -> Column:
-        pieces = F.aggregate(
-            spans,
-            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-            lambda state, s: F.struct(
-                F.greatest(state["at"], s["end"]).alias("at"),
-                F.when(s["start"] < state["at"], state["out"])
-                .otherwise(F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask)))
-                .alias("out"),
-            ),
-        )
-        return bind(pieces, lambda p: F.concat(p["out"], F.substring(text, p["at"] + 1, F.length(text))))
+        def piece(at: Column, s: Column) -> Column:
+            kept = F.concat(F.substring(text, at + 1, s["start"] - at), F.lit(mask))
+            return F.struct(
+                F.greatest(at, s["end"]).alias("carried"), F.when(s["start"] < at, "").otherwise(kept).alias("out")
+            )
+
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        pieces = _running(spans, F.lit(0), F.expr("cast(array() as array<string>)"), piece)
+        return F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, F.length(text)))
 
     return F.when(text.isNull(), text).otherwise(
         bind(secret_spans(text), lambda spans: F.when(F.size(spans) == 0, text).otherwise(cut(spans)))

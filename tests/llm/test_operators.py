@@ -404,3 +404,15 @@ def test_large_entries_are_linked_at_every_distance(spark, distance):
 
     assert all(apart(a, b) <= distance for a, b in links)
     assert groups(links) == groups((a, b) for a in values for b in values if apart(a, b) <= distance)
+
+
+def test_allowed_words_hide_only_their_part(spark):
+    # Invented keys.
+    key = "k3v9x0q7m2z8t5w1r6p4j8h3n7b2y5g9"
+    found = [f"/example-app/key={key}", f"/your-account/auth={key}", f"md5_pwd={key}"]
+    hidden = [f"your-{key}", f"md5={'0a1b2c3d' * 4}"[:12], "sha256-" + "q8Zr2LxT7vKp4NwYb9Ds" * 2 + "==", f"example{key}"]
+    many = " ".join(f"n{i} {hashlib.sha256(str(i).encode()).hexdigest()}" for i in range(700))
+    df = spark.createDataFrame(list(enumerate([*found, *hidden, many])), "i int, text string")
+    got = [r.t for r in df.orderBy("i").select(secrets.redact(F.col("text")).alias("t")).collect()]
+    assert got[:3] == [t.replace(key, "[REDACTED]") for t in found] and got[3:7] == hidden
+    assert got[7] == " ".join(f"n{i} [REDACTED]" for i in range(700))
