@@ -14,8 +14,9 @@ element belongs to two nodes.
 Menus, footers, adverts and the like that change from page to page can't be
 told that way, but their markup names them; those go first. Names can mislead:
 a layout "with sidebar" holds the article too. So no element is dropped that
-holds the article or most of the text, and inside an article names don't count;
-there the style tree alone decides.
+holds the article or most of the text. Inside an article an element goes only if
+all of its name says so ("cookie-notice", but not "related-work"); apart from that
+the style tree alone decides there, and it leaves headings alone.
 """
 
 from __future__ import annotations
@@ -53,6 +54,16 @@ DROPPED_NAMES = frozenset(
     "comments disqus respond replies footer popup modal overlay pagination pager toolbar search "
     "complementary contentinfo".split()
 )
+#: Words that say nothing about what an element holds.
+NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box card container content entry form group inner item items link links list module "
+    "outer panel post posts row section slot text top unit wrap wrapper".split()
+)
+#: Readers' words, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper are taken for a part of the one around them.
+MAX_DEPTH = 256
 #: A page's header goes; that of an article holds its title.
 HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
 BLOCK_TAGS = frozenset(
@@ -98,6 +109,7 @@ class Page(HTMLParser):
         self.articles: dict[int, bool] = {}  # whether their names speak for them
         self.siblings: Counter[tuple[int, str]] = Counter()
         self.open, self.block = [0], 0
+        self.too_deep = 0  # elements open beyond MAX_DEPTH
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html or "")
         self.close()
@@ -113,6 +125,9 @@ class Page(HTMLParser):
             return
         if tag in CLOSES:
             self._end_open(*CLOSES[tag])
+        if len(self.open) > MAX_DEPTH and tag not in DROPPED_TAGS:
+            self.too_deep += 1
+            return
         around, values = self.elements[self.open[-1]], dict(attrs)
         label = " ".join(filter(None, (values.get("class"), values.get("id"), values.get("role"))))
         names = {n.lower() for n in _NAME.findall(label)}
@@ -124,8 +139,12 @@ class Page(HTMLParser):
         hidden = "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
         # An article inside another is a comment or a teaser if it is named so.
         by_name = misnamed and (around.article != "article" or tag == "article")
+        told = names - NEUTRAL_NAMES
+        inside = around.article == "article" and tag not in HEADINGS and told and told <= DROPPED_NAMES
+        comments = inside and not told.isdisjoint(COMMENT_NAMES)
         header = not article and (tag == "header" or not names.isdisjoint(HEADER_NAMES))
-        mark = SURELY if hidden or tag in FRAME_TAGS else PERHAPS if by_name or header or tag == "form" else 0
+        surely = hidden or comments or tag in FRAME_TAGS
+        mark = SURELY if surely else PERHAPS if by_name or inside or header or tag == "form" else 0
         if tag in ("html", "body"):
             mark = 0
         dropped = around.dropped or tag in DROPPED_TAGS
@@ -139,6 +158,9 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.block += 1
+        if self.too_deep and tag not in DROPPED_TAGS:
+            self.too_deep -= 1
+            return
         self._end_open({tag}, set())
 
     def _end_open(self, tags: set[str], barrier: set[str]) -> None:
@@ -200,7 +222,7 @@ def branches(page: Page, host: str) -> list[tuple[int, int, int, int]]:
     for element, _, text in found:
         for at in page.elements[element].above[1:]:
             e = page.elements[at]
-            if e.judged and (e.article or not inside):
+            if e.judged and (e.article or not inside) and not (e.article and e.tag in HEADINGS):
                 texts.setdefault(at, []).append(text)
     layouts: dict[int, list[str]] = {at: [] for at in texts}
     nodes = [(_hash(host),) * 2]
