@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.llm.components import connected_components
+from ordersmith.operators.components import connected_components
 from ordersmith.session import materialize
 
 SHINGLE = 4

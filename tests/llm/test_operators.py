@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.llm import (
-    components,
     decontaminate,
     host_quality,
     language_model,
@@ -25,6 +24,7 @@ from ordersmith.llm import (
     simhash,
     tokens,
 )
+from ordersmith.operators import components
 from ordersmith.session import run_dir
 
 SCHEMA = "doc_id long, text string, source string, lang string, key string, kept int"
