@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Characters of text encoded together, and words remembered by a worker (about
-#: 30 MB); beyond that it starts afresh.
-CHUNK, REMEMBERED = 6_000_000, 1_000_000
+#: 20 MB); beyond that it starts afresh.
+CHUNK, REMEMBERED = 3_000_000, 600_000
+#: New words that the tokenizer takes at once.
+_TOGETHER = 20_000
 
 #: Marks a cut; texts that hold it themselves are encoded whole.
 _CUT = "\x01"
@@ -86,11 +88,16 @@ class PieceEncoder:
         words = coded.dictionary.filter(simple)
         if len(self.words) > REMEMBERED:
             self._forget()
-        self._learn(words.filter(pc.is_null(pc.index_in(words, self.words))))
+        known, at = len(self.words), pc.index_in(words, self.words)
+        new = words.filter(pc.is_null(at))
+        for start in range(0, len(new), _TOGETHER):
+            self._learn(new.slice(start, _TOGETHER))
         ids, sizes = self._encode(coded.dictionary.filter(pc.invert(simple)).to_pylist())
         # Remembered words come first, then the other pieces of these texts.
         place, simple = np.empty(len(simple), np.int64), simple.to_numpy(zero_copy_only=False)
-        place[simple] = pc.index_in(words, self.words).to_numpy()
+        at = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        at[at < 0] = known + np.arange(len(new))
+        place[simple] = at
         place[~simple] = len(self.words) + np.arange(len(sizes))
         ids, sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
         piece = place[coded.indices.to_numpy()]
