@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.columns import bit_filter
+from ordersmith.llm.rows import split_by_keys
 from ordersmith.session import materialize, run_dir
 
 ORDER = 4
@@ -295,13 +295,12 @@ def classify_quality(
         docs[text].alias("text"),
     )
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    # A filter of fixed size finds the trusted texts where they lie. It lets some
-    # others pass; only those are shuffled, to take their counts off again.
-    is_good = bit_filter(good, "doc_id")
-    passed = rows.where(F.col("doc_id").isNotNull() & is_good(F.col("doc_id")))
+    # A filter finds the trusted texts where they lie. It lets some others pass;
+    # only those are shuffled, to take their counts off again.
+    passed, _ = split_by_keys(rows, rows["doc_id"], good, "doc_id")
     wrong = materialize(passed.select("doc_id").distinct().join(good, "doc_id", "left_anti"), "not-trusted")
-    is_wrong = bit_filter(wrong, "doc_id")
-    folder = train(passed, without=passed.where(is_wrong(F.col("doc_id"))).join(wrong, "doc_id", "left_semi"))
+    others, _ = split_by_keys(passed, passed["doc_id"], wrong, "doc_id")
+    folder = train(passed, without=others.join(wrong, "doc_id", "left_semi"))
     scored = score_texts(rows.withColumn("doc_id", F.col("doc_id").cast("string")), folder)
     scored = materialize(scored.withColumn("doc_id", F.col("doc_id").cast(kind)), "perplexity")
 
