@@ -29,7 +29,7 @@ def facts_with_past_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact with each customer's email and country as they were on
     the order date, joined from the stored history."""
     wh, versions = _stored_history(spark, folder)
-    return history.facts_as_of(wh.fct_orders, versions)
+    return history.past_order_facts(wh.stg_orders, wh.stg_customers, wh.stg_products, versions)
 
 
 def customer_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ applied in any order and more than once, with the result of a full build.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +18,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import title_words
 from ..operators.asof import latest_before
 from ..sources.catalog import folders_of, view_files, view_name
+from .marts import FACT_COLUMNS, with_products
 
 BUCKETS = 64
 HISTORY_COLUMNS = ["customer_id", "email", "country", "valid_from", "valid_to", "is_current"]
+PAST_COLUMNS = ["customer_email", "customer_country"]
+LAST_DAY = dt.date(9999, 12, 31)
 
 
 def daily_states(changes: DataFrame) -> DataFrame:
@@ -106,14 +111,38 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return versions.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
-def facts_as_of(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Order facts with the customer email and country that were valid on the
-    order date; null without a date or a known customer."""
+def _as_of(rows: DataFrame, history: DataFrame, at: str, also: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``also`` and the email and country of the version valid at ``at``."""
     versions = history.select(
-        "customer_id", "valid_from", F.col("email").alias("customer_email"), F.col("country").alias("customer_country")
+        "customer_id",
+        "valid_from",
+        *also,
+        F.col("email").alias("customer_email"),
+        F.col("country").alias("customer_country"),
     )
-    columns = [c for c in facts.columns if c != "customer_country"]
-    taken = ["customer_email", "customer_country"]
-    found = latest_before(facts.select(*columns), versions, ["customer_id"], "order_date", "valid_from", taken)
+    return latest_before(rows, versions, ["customer_id"], at, "valid_from", [*also, *PAST_COLUMNS])
+
+
+def _with_past_columns(columns: Sequence[str]) -> list[str]:
+    columns = [c for c in columns if c not in PAST_COLUMNS]
     at = columns.index("customer_name") + 1
-    return found.select(*columns[:at], *taken, *columns[at:])
+    return [*columns[:at], *PAST_COLUMNS, *columns[at:]]
+
+
+def facts_as_of(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Order facts with the customer email and country that were valid on the
+    order date; null without a date or a known customer."""
+    return _as_of(facts.drop(*PAST_COLUMNS), history, "order_date").select(*_with_past_columns(facts.columns))
+
+
+def past_order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """What :func:`facts_as_of` makes of the facts of staged ``orders``, for a
+    history that starts with ``customers``. One join brings all that is known of
+    the customer, before the orders get wider by their products."""
+    names = customers.select("customer_id", F.col("full_name").alias("customer_name"))
+    # Orders without a date get the name from the last version, and nothing else.
+    dated = orders.withColumn("_day", F.coalesce("order_date", F.lit(LAST_DAY)))
+    found = _as_of(dated, history.join(names, "customer_id"), "_day", ["customer_name"])
+    for name in PAST_COLUMNS:
+        found = found.withColumn(name, F.when(F.col("order_date").isNotNull(), F.col(name)))
+    return with_products(found, products).select(*_with_past_columns(FACT_COLUMNS))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ordersmith.jobs import customers as jobs
 from ordersmith.jobs import customers_sql as sql
 from ordersmith.operators.asof import latest_before
 from ordersmith.plans import history
+from ordersmith.plans.marts import order_facts
 from ordersmith.session import run_dir
 
 from .compare import assert_same, duck
@@ -82,6 +84,23 @@ def test_changes_in_any_order_and_twice_give_the_same_history(spark):
     assert sorted(got, key=key) == sorted([(c, d, e) for (c, d), e in zip(orders, emails)], key=key)
 
 
+def test_past_facts_join_the_customer_once(spark):
+    days = [*D, None]
+    draw = random.Random(4)
+    orders = spark.createDataFrame(
+        [(f"o{i}", draw.choice(["A", "B", "C", None]), draw.choice(["p", "q", "r", None]), draw.choice(days), 2, Decimal("1.50"), "SHIPPED", None) for i in range(60)],
+        "order_id string, customer_id string, product_id string, order_date date, quantity int, unit_price decimal(14,2), status string, payment_method string",
+    )
+    customers = spark.createDataFrame([("A", "Ann A"), ("B", None)], "customer_id string, full_name string").withColumn("country", F.lit("now"))
+    # A product that is listed twice gives two rows.
+    products = spark.createDataFrame([("p", "P", "x", "y"), ("q", "Q1", "x", "y"), ("q", "Q2", "x", "y")], "product_id string, product_name string, category string, brand string")
+    whole = _built(spark, CHANGES)[0]
+    want = history.facts_as_of(order_facts(orders, customers, products), whole)
+    got = history.past_order_facts(orders, customers, products, whole)
+    assert got.schema == want.schema and got.count() > 60
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_latest_before_matches_brute_force(spark):
     r = random.Random(2)
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
