@@ -4,7 +4,7 @@ incremental loads, bulk moves and schema-checked appends."""
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ..functions.columns import register_sql_functions
 from ..plans import incremental, staging
 from ..plans.marts import order_facts, revenue_restatement
 from ..plans.warehouse import MODELS, Warehouse, check_report
-from ..session import materialize, run_dir, use_utc
+from ..session import at_once, materialize, run_dir, use_utc
 from ..sources import catalog
 from ..sources.files import export_delimited, read_delimited
 from ..sources.tables import (
@@ -34,9 +34,10 @@ ARCHIVE_SPLIT = "2018-01-01"
 def load_bronze(spark: SparkSession, folder: str, schema: str = BRONZE) -> dict[str, str]:
     """Copy the three raw shop tables unchanged into ``schema``."""
     use_utc(spark)
-    return {
-        t: catalog.publish_table(read_table(spark, folder, t), t, schema) for t in RAW_TABLES
-    }
+    catalog.ensure_schema(spark, schema)
+    return at_once(
+        {t: partial(catalog.publish_table, read_table(spark, folder, t), t, schema) for t in RAW_TABLES}
+    )
 
 
 def seed_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,19 +222,26 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         "stg_customers": staging.STAGED_CUSTOMERS_VIEW_SQL,
         "stg_products": staging.STAGED_PRODUCTS_VIEW_SQL,
     }
-    built = {}
-    for name, sql in views.items():
-        # The view stays for its readers; this build reads it once.
-        view = catalog.publish_view(spark, sql.format(bronze=bronze), name, SILVER)
-        built[name] = materialize(spark.table(view), f"built-{name}")
+    # The views stay for their readers; this build reads each once.
+    published = {
+        name: catalog.publish_view(spark, sql.format(bronze=bronze), name, SILVER) for name, sql in views.items()
+    }
+    built = at_once(
+        {name: partial(materialize, spark.table(view), f"built-{name}") for name, view in published.items()}
+    )
     wh = Warehouse(spark.table(f"{bronze}.raw_orders"), spark.table(f"{bronze}.raw_customers"),
                    spark.table(f"{bronze}.raw_products"))
     for name, df in built.items():
         wh.pin(name, df)
     fact = catalog.publish_table(wh.fct_orders, "fct_orders", GOLD)
     wh.pin("fct_orders", spark.table(fact))
-    for name in ("dim_customers", "dim_products", "monthly_revenue"):
-        built[name] = spark.table(catalog.publish_table(wh.model(name), name, GOLD))
+    marts = at_once(
+        {
+            name: partial(catalog.publish_table, wh.model(name), name, GOLD)
+            for name in ("dim_customers", "dim_products", "monthly_revenue")
+        }
+    )
+    built |= {name: spark.table(table) for name, table in marts.items()}
     built["fct_orders"] = spark.table(fact)
     report = spark.table(catalog.publish_table(check_report(built), "check_results", AUDIT))
     counts = reduce(

@@ -1,9 +1,8 @@
 """Data checks: each returns the offending rows (empty means pass), and a
 suite runner grades many checks at once.
 
-The suite computes every row-level check of one table in a single
-aggregate pass and each key check as one grouped aggregate, so a table is
-scanned a bounded number of times however many checks it carries.
+The suite computes the not-null and custom checks of one table in a single
+aggregate pass. Each check of a key or of accepted values reads one column.
 """
 
 from __future__ import annotations
@@ -104,19 +103,13 @@ def _grade(df: DataFrame) -> DataFrame:
 
 
 def _row_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
-    """Not-null, accepted-values and custom checks of one table in one
-    aggregate pass, unpivoted to one row per check."""
+    """Not-null and custom checks of one table in one aggregate pass,
+    unpivoted to one row per check."""
     aggs = []
     names = []
     for c in checks.not_null:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"c{len(aggs)}"))
         names.append(("not_null", c))
-    for c, values in checks.accepted.items():
-        # Distinct offending values; nulls never fail.
-        aggs.append(
-            F.count_distinct(F.when(~F.col(c).isin(*values), F.col(c))).alias(f"c{len(aggs)}")
-        )
-        names.append(("accepted_values", c))
     for name, (column, predicate) in checks.custom.items():
         aggs.append(F.count_if(F.expr(predicate)).alias(f"c{len(aggs)}"))
         names.append((name, column))
@@ -136,23 +129,20 @@ def _row_checks(df: DataFrame, checks: TableChecks) -> DataFrame | None:
     return wide.select(F.lit(checks.model).alias("model"), stack)
 
 
-def _unique_check(df: DataFrame, model: str, col: str) -> DataFrame:
-    dupes = unique(df, col, "n").agg(F.count(F.lit(1)).alias("failures"))
-    return dupes.select(
+def _column_check(model: str, check: str, col: str, offending: DataFrame, failures: Column) -> DataFrame:
+    return offending.agg(failures.cast("bigint").alias("failures")).select(
         F.lit(model).alias("model"),
-        F.lit("unique").alias("check_name"),
+        F.lit(check).alias("check_name"),
         F.lit(col).alias("column_name"),
-        F.col("failures").cast("bigint"),
+        "failures",
     )
 
 
 def _relationship_check(df: DataFrame, model: str, col: str, parent: DataFrame, key: str) -> DataFrame:
-    return references(df, col, parent, key).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"),
-        F.lit("relationships").alias("check_name"),
-        F.lit(col).alias("column_name"),
-        F.col("failures").cast("bigint"),
-    )
+    # Rows are counted per value first, so the join sees each value once.
+    values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    failures = F.coalesce(F.sum("_rows"), F.lit(0))
+    return _column_check(model, "relationships", col, references(values, col, parent, key), failures)
 
 
 def run_checks(tables: dict[str, DataFrame], suite: Sequence[TableChecks]) -> DataFrame:
@@ -165,8 +155,11 @@ def run_checks(tables: dict[str, DataFrame], suite: Sequence[TableChecks]) -> Da
         rows = _row_checks(df, checks)
         if rows is not None:
             parts.append(rows)
+        rows = F.count(F.lit(1))
+        for c, values in checks.accepted.items():
+            parts.append(_column_check(checks.model, "accepted_values", c, accepted(df, c, values), rows))
         for c in checks.unique:
-            parts.append(_unique_check(df, checks.model, c))
+            parts.append(_column_check(checks.model, "unique", c, unique(df, c), rows))
         for c, (parent, key) in checks.relationships.items():
             parts.append(_relationship_check(df, checks.model, c, tables[parent], key))
     return _grade(reduce(DataFrame.unionByName, parts))

@@ -2,6 +2,8 @@ import pytest
 
 from ordersmith.jobs import warehouse as jobs
 from ordersmith.jobs import warehouse_sql as sql
+from ordersmith.plans import marts
+from ordersmith.plans.warehouse import Warehouse, check_report
 
 from .compare import assert_same, duck
 
@@ -42,3 +44,21 @@ CASES = [
 @pytest.mark.parametrize("job,query,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, query, ordered):
     assert_same(job(spark, folder), duck(folder), query, ordered)
+
+
+def test_orders_with_several_rows_count_once(spark):
+    schema = "order_id string, customer_id string, product_id string"
+    facts = spark.createDataFrame(
+        [("A", "C1", "P1"), ("A", "C1", "P1"), ("B", "C1", "P1"), ("B", "C1", "P1"), ("C", "C1", "P2"), ("D", None, None)],
+        schema,
+    )
+    products = spark.createDataFrame([("P1",), ("P1",), ("P2",), (None,), (None,)], "product_id string")
+    counted = marts.with_orders(facts, products)
+    assert counted.count() == 6
+    assert {r[0]: r[1] for r in counted.groupBy("customer_id").sum("orders").collect()} == {"C1": 3, None: 1}
+
+
+def test_marts_and_checks_do_not_multiply_rows(spark, folder):
+    wh = Warehouse.from_folder(spark, folder)
+    for df in (wh.monthly_revenue, check_report(wh.models())):
+        assert "Expand" not in df._jdf.queryExecution().executedPlan().toString()
