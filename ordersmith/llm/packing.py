@@ -15,15 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersmith.llm.tokens import encoder
+from ordersmith.llm.tokens import encoder, record_batch
 from ordersmith.session import materialize
 
 CAPACITY = 4096
 END_ID = 1
+_PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long, task int, rank long"
 
 
 def fullest_fill(counts: dict[int, int], space: int) -> dict[int, int]:
@@ -82,25 +84,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, capaci
     and ``END_ID``, cut into pieces of ``capacity``. ``rank`` counts the pieces
     of equal length that the same task has made."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encode, seen = TaskContext.get().partitionId(), encoder(tokenizer).encode_all, [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for key, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+            for key, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     n = len(part)
                     rows.append((key, piece, start, n, zlib.crc32(part.tobytes()), task, seen[n]))
                     seen[n] += 1
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"]
-            yield pd.DataFrame(rows, columns=names)
+            yield record_batch(rows, _PIECES)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(docs[doc_id].cast("string").alias("doc_id"), docs[text].alias("text"))
-    found = rows.mapInPandas(
-        cut, "doc_id string, piece int, start long, length long, ids_crc32 long, task int, rank long"
-    )
+    found = rows.mapInArrow(cut, _PIECES)
     return found.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 

@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersmith.llm.tokens import encoder
+from ordersmith.llm.tokens import encoder, record_batch
 from ordersmith.session import run_dir
 
 END_ID = 0
@@ -81,7 +82,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "d
     tasks that were lost or run twice are simply not in the index.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(f"{folder}/records")
         store.create_dir(path)
@@ -91,22 +92,21 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "d
         for batch in batches:
             out = out or store.open_output_stream(f"{path}/{name}")
             rows = []
-            for key, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+            for key, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
                 ids = np.append(ids, np.uint32(END_ID))
                 record = frame(pack_ids(ids, compressor))
                 out.write(record)
                 rows.append((key, part, name, at, len(record), before, len(ids)))
                 at, before = at + len(record), before + len(ids)
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "file", "at", "size", "before", "n_tokens"])
+            yield record_batch(rows, INDEX)
         if out:
             out.close()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(write, INDEX).withColumn(
-        "doc_id", F.col("doc_id").cast(kind)
-    ).write.parquet(f"{folder}/index")
+    written = ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInArrow(write, INDEX)
+    written.withColumn("doc_id", F.col("doc_id").cast(kind)).write.parquet(f"{folder}/index")
     return read_index(docs, folder)
 
 

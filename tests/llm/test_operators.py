@@ -180,6 +180,16 @@ def test_piecewise_ids_equal_whole_ids(name):
         assert encoder.encode(text).tolist() == whole, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_go_straight_to_the_merge_model(name, monkeypatch):
+    encoder, text = tokens.PieceEncoder(tokens.tokenizer_path(name)), "Éai Thening été.\nReatinth OUÉ"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encode, split = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts: split.extend(texts) or encode(texts))
+    assert encoder.encode(text).tolist() == whole
+    assert not any(c.isalpha() for piece in split for c in piece)
+
+
 def test_records_round_trip_in_any_order(spark):
     df, path = docs(spark, ODD), tokens.tokenizer_path("byte_bpe_50k.json")
     folder = run_dir(spark, "records-check")
