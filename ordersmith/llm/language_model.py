@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.rows import split_by_keys
-from ordersmith.session import materialize, run_dir
+from ordersmith.session import materialize, run_dir, text_batches
 
 ORDER = 4
 #: Bits of a character's code in an n-gram; rarer planes share the codes below.
@@ -118,7 +118,8 @@ def train(trusted: DataFrame, text: str = "text", without: DataFrame | None = No
         others = without.select(without[text].alias("text")).mapInPandas(_count, "gram long, n long")
         counted = counted.union(others.select("gram", -F.col("n")))
     counted = counted.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 0")
-    counts = {ORDER: materialize(counted, "gram-counts")}
+    with text_batches(spark):
+        counts = {ORDER: materialize(counted, "gram-counts")}
     for order in range(ORDER - 1, 0, -1):
         # How many different characters come before the shorter n-gram.
         counts[order] = counts[order + 1].select(_suffix(order).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
@@ -302,7 +303,8 @@ def classify_quality(
     others, _ = split_by_keys(passed, passed["doc_id"], wrong, "doc_id")
     folder = train(passed, without=others.join(wrong, "doc_id", "left_semi"))
     scored = score_texts(rows.withColumn("doc_id", F.col("doc_id").cast("string")), folder)
-    scored = materialize(scored.withColumn("doc_id", F.col("doc_id").cast(kind)), "perplexity")
+    with text_batches(docs.sparkSession):
+        scored = materialize(scored.withColumn("doc_id", F.col("doc_id").cast(kind)), "perplexity")
 
     trusted = scored.join(good, "doc_id", "left_semi")
     mean = trusted.agg(F.sum("nats") / F.sum("n_chars")).first()[0] or 0.0

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.tokens import encoder, record_batch
-from ordersmith.session import materialize
+from ordersmith.session import materialize, text_batches
 
 CAPACITY = 4096
 END_ID = 1
@@ -118,7 +118,8 @@ def pack_documents(
     columns are ignored; an empty table gives no pieces. Only the number of
     pieces per length (``capacity`` numbers at most) reaches the driver.
     """
-    pieces = materialize(token_pieces(docs, tokenizer, doc_id, text, capacity), "token-pieces")
+    with text_batches(docs.sparkSession):
+        pieces = materialize(token_pieces(docs, tokenizer, doc_id, text, capacity), "token-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = plan_sequences(counts, capacity)

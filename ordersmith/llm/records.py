@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.tokens import encoder, record_batch
-from ordersmith.session import run_dir
+from ordersmith.session import run_dir, text_batches
 
 END_ID = 0
 _HEAD = struct.Struct("<QI")
@@ -106,7 +106,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, doc_id: str = "d
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     written = ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInArrow(write, INDEX)
-    written.withColumn("doc_id", F.col("doc_id").cast(kind)).write.parquet(f"{folder}/index")
+    with text_batches(docs.sparkSession):
+        written.withColumn("doc_id", F.col("doc_id").cast(kind)).write.parquet(f"{folder}/index")
     return read_index(docs, folder)
 
 

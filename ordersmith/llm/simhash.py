@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.operators.components import connected_components
-from ordersmith.session import materialize
+from ordersmith.session import materialize, text_batches
 
 SHINGLE = 4
 MAX_DISTANCE = 4
@@ -219,7 +219,8 @@ def near_duplicates(
     Exact copies share a fingerprint and are compared once, whatever their
     number. Only fingerprints are shuffled, never texts.
     """
-    prints = materialize(fingerprints(docs, doc_id, text, shingle), "fingerprints")
+    with text_batches(docs.sparkSession):
+        prints = materialize(fingerprints(docs, doc_id, text, shingle), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(link_fingerprints(firsts.select("fingerprint"), distance))
     members = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
